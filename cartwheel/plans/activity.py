@@ -95,3 +95,88 @@ def active_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def events_with_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events with a readable UTC date-time in place of epoch milliseconds."""
     return ops.events_with_date(read_events(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) stating what the exact jobs above return, over views
+# named like the tables.  The tests compare each job with its statement.
+
+_TYPE_COUNTS_SQL = """COUNT(CASE WHEN event = 'view' THEN 1 END) AS views,
+       COUNT(CASE WHEN event = 'addtocart' THEN 1 END) AS addtocart,
+       COUNT(CASE WHEN event = 'transaction' THEN 1 END) AS transactions"""
+
+EVENT_OVERVIEW_SQL = """
+SELECT COUNT(*) AS events, COUNT(DISTINCT visitorid) AS visitors, COUNT(DISTINCT itemid) AS items
+FROM visitor_events
+"""
+
+ACTION_COUNTS_SQL = f"""
+SELECT COUNT(*) AS total_actions, {_TYPE_COUNTS_SQL}
+FROM visitor_events
+"""
+
+_VISITOR_COUNTS_SQL = f"""
+SELECT visitorid, total, views, addtocart, transactions,
+       transactions / total AS transactions_to_total,
+       transactions / NULLIF(addtocart, 0) AS transactions_to_addtocart
+FROM (SELECT visitorid, COUNT(*) AS total, {_TYPE_COUNTS_SQL}
+      FROM visitor_events GROUP BY visitorid)
+"""
+
+VISITOR_FUNNEL_SQL = f"{_VISITOR_COUNTS_SQL} ORDER BY transactions DESC, visitorid"
+
+HIGH_CONVERSION_VISITORS_SQL = f"SELECT * FROM ({_VISITOR_COUNTS_SQL}) WHERE transactions_to_total > 0.5"
+
+FREQUENT_BUYERS_SQL = f"SELECT * FROM ({_VISITOR_COUNTS_SQL}) WHERE transactions > 10"
+
+TOP_BUYERS_SQL = f"{_VISITOR_COUNTS_SQL} ORDER BY transactions DESC, visitorid LIMIT 20"
+
+EVENTS_PER_VISITOR_SQL = """
+SELECT visitorid, COUNT(*) AS counted_events FROM visitor_events GROUP BY visitorid
+"""
+
+VISITOR_ACTIVITY_SUMMARY_SQL = f"""
+SELECT AVG(counted_events) AS mean_events, MAX(counted_events) AS max_events,
+       COUNT(CASE WHEN counted_events > 1 THEN 1 END) AS visitors_above_1,
+       COUNT(CASE WHEN counted_events > 10 THEN 1 END) AS visitors_above_10
+FROM ({EVENTS_PER_VISITOR_SQL})
+"""
+
+VISITOR_ACTIVITY_SPREAD_SQL = f"""
+SELECT STDDEV_SAMP(counted_events) AS sd_events,
+       QUANTILE_CONT(counted_events, 0.5) AS median_events
+FROM ({EVENTS_PER_VISITOR_SQL})
+"""
+
+VISITOR_ACTIVITY_ZSCORES_SQL = f"""
+SELECT visitorid, counted_events,
+       (counted_events - AVG(counted_events) OVER ())
+         / NULLIF(STDDEV_SAMP(counted_events) OVER (), 0) AS standard_units
+FROM ({EVENTS_PER_VISITOR_SQL})
+"""
+
+VISITOR_ACTIVITY_HISTOGRAM_SQL = f"""
+SELECT CAST(CAST(CEIL(standard_units / 0.5 - 0.5) AS BIGINT) AS DOUBLE) * 0.5 AS bin_center,
+       COUNT(*) AS visitors
+FROM ({VISITOR_ACTIVITY_ZSCORES_SQL}) WHERE standard_units IS NOT NULL
+GROUP BY 1
+"""
+
+EVENTS_PER_WEEKDAY_SQL = """
+SELECT CAST(ISODOW(EPOCH_MS(timestamp)) AS INTEGER) AS weekday,
+       DAYNAME(EPOCH_MS(timestamp)) AS day_name, COUNT(*) AS events
+FROM visitor_events GROUP BY 1, 2 ORDER BY 1
+"""
+
+DAILY_EVENT_COUNTS_SQL = f"""
+SELECT CAST(EPOCH_MS(timestamp) AS DATE) AS event_date, COUNT(*) AS events, {_TYPE_COUNTS_SQL},
+       COUNT(DISTINCT visitorid) AS visitors
+FROM visitor_events GROUP BY 1
+"""
+
+ACTIVE_ITEMS_SQL = "SELECT DISTINCT itemid FROM visitor_events"
+
+EVENTS_WITH_DATE_SQL = """
+SELECT visitorid, event, itemid, transactionid,
+       STRFTIME(EPOCH_MS(timestamp), '%Y-%m-%d %H:%M:%S') AS date
+FROM visitor_events
+"""

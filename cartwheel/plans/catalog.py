@@ -74,3 +74,92 @@ def property_recency_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event and item property, how recently the property last changed."""
     return ops.property_recency_weights(read_events(spark, tables_dir),
                                         read_item_properties(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the exact jobs above.
+
+_PROPERTIES_SQL = "(SELECT * FROM item_properties_part1 UNION ALL SELECT * FROM item_properties_part2)"
+
+_DECIMAL_SQL = "CASE WHEN REGEXP_FULL_MATCH(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END"
+
+# Root ancestor of every category, walking up one edge per step.
+ANCESTORS_SQL = """
+WITH RECURSIVE edges AS (SELECT DISTINCT categoryid, parentid FROM category_tree),
+walk(categoryid, current, parent) AS (
+  SELECT categoryid, categoryid, parentid FROM edges
+  UNION ALL
+  SELECT w.categoryid, e.categoryid, e.parentid FROM walk w JOIN edges e ON e.categoryid = w.parent)
+SELECT categoryid, current AS ancestorid FROM walk WHERE parent IS NULL
+"""
+
+PROPERTY_HISTORY_LOAD_SQL = f"""
+SELECT timestamp, itemid, property, value,
+       STRFTIME(EPOCH_MS(timestamp), '%Y-%m-%d %H:%M:%S') AS ts
+FROM {_PROPERTIES_SQL}
+"""
+
+DISTINCT_ITEM_PROPERTIES_SQL = f"SELECT DISTINCT itemid, property, value FROM {_PROPERTIES_SQL}"
+
+PROPERTY_OVERVIEW_SQL = f"""
+SELECT COUNT(*) AS property_rows,
+       (SELECT COUNT(*) FROM ({DISTINCT_ITEM_PROPERTIES_SQL})) AS property_triples,
+       COUNT(DISTINCT itemid) AS property_items, COUNT(DISTINCT property) AS property_names
+FROM {_PROPERTIES_SQL}
+"""
+
+PROPERTIES_PER_ITEM_SQL = f"""
+SELECT itemid, COUNT(DISTINCT property) AS properties FROM {_PROPERTIES_SQL}
+GROUP BY itemid ORDER BY itemid
+"""
+
+ITEM_CATEGORIES_SQL = f"SELECT itemid, value FROM {_PROPERTIES_SQL} WHERE property = 'categoryid'"
+
+ACTIVE_ITEM_CATEGORIES_SQL = f"""
+SELECT DISTINCT itemid, value FROM {_PROPERTIES_SQL}
+WHERE property = 'categoryid' AND itemid IN (SELECT itemid FROM visitor_events)
+"""
+
+ITEMS_IN_ROOT_CATEGORIES_SQL = f"""
+SELECT itemid, value FROM ({ACTIVE_ITEM_CATEGORIES_SQL})
+WHERE {_DECIMAL_SQL} IN (SELECT categoryid FROM category_tree WHERE parentid IS NULL)
+"""
+
+EVENT_ROOT_CATEGORIES_SQL = f"""
+SELECT e.itemid, e.timestamp, a.ancestorid
+FROM visitor_events e
+JOIN (SELECT itemid, {_DECIMAL_SQL} AS categoryid FROM {_PROPERTIES_SQL}
+      WHERE property = 'categoryid') p ON p.itemid = e.itemid
+JOIN ({ANCESTORS_SQL}) a ON a.categoryid = p.categoryid
+"""
+
+EVENT_ROOT_CATEGORIES_ASOF_SQL = f"""
+WITH a AS ({ANCESTORS_SQL}),
+c AS (SELECT p.itemid, p.timestamp, MIN(p.categoryid) AS categoryid
+      FROM (SELECT itemid, timestamp, {_DECIMAL_SQL} AS categoryid FROM {_PROPERTIES_SQL}
+            WHERE property = 'categoryid') p
+      JOIN a ON a.categoryid = p.categoryid
+      GROUP BY p.itemid, p.timestamp)
+SELECT e.timestamp, e.visitorid, e.event, e.itemid, c.categoryid, a.ancestorid
+FROM visitor_events e
+ASOF LEFT JOIN c ON c.itemid = e.itemid AND e.timestamp >= c.timestamp
+LEFT JOIN a ON a.categoryid = c.categoryid
+"""
+
+ROOT_CATEGORY_ACTIVITY_SQL = f"""
+SELECT ancestorid, COUNT(*) AS events,
+       COUNT(CASE WHEN event = 'view' THEN 1 END) AS views,
+       COUNT(CASE WHEN event = 'addtocart' THEN 1 END) AS addtocart,
+       COUNT(CASE WHEN event = 'transaction' THEN 1 END) AS transactions,
+       COUNT(DISTINCT visitorid) AS visitors, COUNT(DISTINCT itemid) AS items
+FROM ({EVENT_ROOT_CATEGORIES_ASOF_SQL}) GROUP BY ancestorid
+"""
+
+# The plain theta join: every earlier row of the item's other properties.
+PROPERTY_RECENCY_WEIGHTS_SQL = f"""
+SELECT e.timestamp, e.itemid, e.visitorid, p.property,
+       MAX(CAST(86400000 AS DOUBLE) / CAST(e.timestamp - p.timestamp AS DOUBLE)) AS weight
+FROM (SELECT DISTINCT timestamp, itemid, visitorid FROM visitor_events) e
+JOIN {_PROPERTIES_SQL} p ON p.itemid = e.itemid AND p.timestamp < e.timestamp
+WHERE p.property NOT IN ('categoryid', 'available')
+GROUP BY 1, 2, 3, 4
+"""

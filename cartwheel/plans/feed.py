@@ -55,3 +55,74 @@ def visitor_funnel_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
                                          f"{out}/checkpoint")
     query.awaitTermination()
     return feed_jobs.read_latest_per_key(spark, f"{out}/visitors", "visitorid")
+
+
+
+# Reference SQL (DuckDB) for the batch and streaming feed jobs.  DuckDB's
+# regular expressions have no lookahead, so its field pattern cannot insist
+# that a quoted field ends at a comma; on records that are well quoted both
+# split alike.
+
+_FIELDS_SQL = "REGEXP_EXTRACT_ALL(',' || record_value, ',( *\"(?:[^\"]|\"\")*\" *|[^,]*)', 1)"
+_UNQUOTE_SQL = ("CASE WHEN REGEXP_FULL_MATCH(x, '\"([^\"]|\"\")*\"') "
+                "THEN REPLACE(SUBSTRING(x, 2, LENGTH(x) - 2), '\"\"', '\"') ELSE x END")
+_INT_SQL = "CASE WHEN REGEXP_FULL_MATCH({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS BIGINT) END"
+
+
+def _parsed_sql(source: str) -> str:
+    cleaned = (f"LIST_TRANSFORM(LIST_TRANSFORM(LIST_TRANSFORM({_FIELDS_SQL}, lambda x: TRIM(x, ' ')), "
+               f"lambda x: {_UNQUOTE_SQL}), lambda x: CASE WHEN x = '' OR x = 'NA' THEN NULL ELSE x END)")
+    return f"""
+SELECT *,
+  CASE WHEN record_value IS NULL THEN 'null_value'
+       WHEN LEN(f) <> 5 THEN 'field_count'
+       WHEN timestamp IS NULL THEN 'bad_timestamp'
+       WHEN visitorid IS NULL THEN 'bad_visitorid'
+       WHEN itemid IS NULL THEN 'bad_itemid'
+       WHEN f[5] IS NOT NULL AND transactionid IS NULL THEN 'bad_transactionid'
+       ELSE 'valid' END AS reason
+FROM (SELECT *, {_INT_SQL.format(f="f[1]")} AS timestamp, {_INT_SQL.format(f="f[2]")} AS visitorid,
+             f[3] AS event, {_INT_SQL.format(f="f[4]")} AS itemid,
+             {_INT_SQL.format(f="f[5]")} AS transactionid
+      FROM (SELECT *, {cleaned} AS f FROM {source}))
+"""
+
+
+_POSITIONS_SQL = "(SELECT DISTINCT * FROM event_feed)"
+
+EVENT_FEED_PARSE_SQL = f"""
+SELECT timestamp, visitorid, event, itemid, transactionid
+FROM ({_parsed_sql("event_feed")}) WHERE reason = 'valid'
+"""
+
+EVENT_FEED_TEXT_SCAN_SQL = f"""
+SELECT NULLIF(f[1], '') AS timestamp, NULLIF(f[2], '') AS visitorid, NULLIF(f[3], '') AS event,
+       NULLIF(f[4], '') AS itemid, NULLIF(f[5], '') AS transactionid
+FROM (SELECT LIST_TRANSFORM({_FIELDS_SQL}, lambda x: {_UNQUOTE_SQL}) AS f
+      FROM event_feed WHERE record_value IS NOT NULL)
+"""
+
+EVENT_FEED_QUALITY_REPORT_SQL = f"""
+SELECT reason, COUNT(*) AS records FROM ({_parsed_sql(_POSITIONS_SQL)}) GROUP BY reason
+"""
+
+EVENT_STREAM_LANDING_SQL = f"""
+SELECT feed_partition, feed_offset, timestamp, visitorid, event, itemid, transactionid
+FROM ({_parsed_sql(_POSITIONS_SQL)}) WHERE reason = 'valid'
+"""
+
+ACTION_COUNTS_STREAM_SQL = f"""
+SELECT COUNT(*) AS total_actions,
+       COUNT(CASE WHEN event = 'view' THEN 1 END) AS views,
+       COUNT(CASE WHEN event = 'addtocart' THEN 1 END) AS addtocart,
+       COUNT(CASE WHEN event = 'transaction' THEN 1 END) AS transactions
+FROM ({EVENT_STREAM_LANDING_SQL})
+"""
+
+VISITOR_FUNNEL_STREAM_SQL = f"""
+SELECT visitorid, COUNT(*) AS total,
+       COUNT(CASE WHEN event = 'view' THEN 1 END) AS views,
+       COUNT(CASE WHEN event = 'addtocart' THEN 1 END) AS addtocart,
+       COUNT(CASE WHEN event = 'transaction' THEN 1 END) AS transactions
+FROM ({EVENT_STREAM_LANDING_SQL}) GROUP BY visitorid
+"""

@@ -27,3 +27,26 @@ def clickstream_profile_report(spark: SparkSession, tables_dir: str) -> DataFram
     row = activity.event_overview(events).select("*", *scalars)
     return row.select("events", "visitors", "items",
                       *[F.col(f"_p{i}.{c}").alias(c) for i, part in enumerate(parts) for c in part.columns])
+
+
+# Reference SQL (DuckDB) of the profile row.
+CLICKSTREAM_PROFILE_REPORT_SQL = """
+WITH ev AS (SELECT COUNT(*) AS events, COUNT(DISTINCT visitorid) AS visitors,
+                   COUNT(DISTINCT itemid) AS items FROM visitor_events),
+pv AS (SELECT visitorid, COUNT(*) AS n FROM visitor_events GROUP BY visitorid),
+act AS (SELECT AVG(n) AS mean_events, MAX(n) AS max_events,
+               COUNT(CASE WHEN n > 1 THEN 1 END) AS visitors_above_1,
+               COUNT(CASE WHEN n > 10 THEN 1 END) AS visitors_above_10,
+               STDDEV_SAMP(n) AS sd_events, QUANTILE_CONT(n, 0.5) AS median_events FROM pv),
+props AS (SELECT * FROM item_properties_part1 UNION ALL SELECT * FROM item_properties_part2),
+po AS (SELECT COUNT(*) AS property_rows,
+              (SELECT COUNT(*) FROM (SELECT DISTINCT itemid, property, value FROM props)) AS property_triples,
+              COUNT(DISTINCT itemid) AS property_items, COUNT(DISTINCT property) AS property_names
+       FROM props),
+co AS (SELECT COUNT(*) AS category_rows, COUNT(DISTINCT categoryid) AS categories,
+              COUNT(CASE WHEN parentid IS NULL THEN 1 END) AS root_rows FROM category_tree)
+SELECT events, visitors, items, mean_events, max_events, visitors_above_1, visitors_above_10,
+       sd_events, median_events, property_rows, property_triples, property_items, property_names,
+       category_rows, categories, root_rows
+FROM ev, act, po, co
+"""

@@ -62,3 +62,28 @@ def visitor_item_ratings_upsert(spark: SparkSession, tables_dir: str,
     rating_store.create_rating_table(events.where(F.col("timestamp") < F.lit(cutoff_ms)), path)
     rating_store.merge_events(spark, events.where(F.col("timestamp") >= F.lit(cutoff_ms)), path)
     return rating_store.read_rating_table(spark, path)
+
+
+# Reference SQL (DuckDB) for the exact jobs above; decimal literals make the
+# sums exact, as in the jobs.
+
+_WEIGHT_SQL = "CASE WHEN event = 'view' THEN 0.3 WHEN event = 'addtocart' THEN 0.7 ELSE 1.0 END"
+
+EVENT_RATINGS_SQL = f"""
+SELECT timestamp, visitorid, event, itemid, transactionid, CAST({_WEIGHT_SQL} AS DOUBLE) AS event_rating
+FROM visitor_events
+"""
+
+VISITOR_ITEM_RATINGS_SQL = f"""
+SELECT visitorid, itemid, CAST(SUM({_WEIGHT_SQL}) AS DOUBLE) AS rating
+FROM visitor_events GROUP BY visitorid, itemid
+"""
+
+TYPED_RATINGS_SQL = f"""
+SELECT CAST(visitorid AS INTEGER) AS visitorid, CAST(itemid AS INTEGER) AS itemid, rating
+FROM ({VISITOR_ITEM_RATINGS_SQL})
+"""
+
+RATINGS_PREVIEW_SQL = f"SELECT * FROM ({VISITOR_ITEM_RATINGS_SQL}) ORDER BY visitorid, itemid LIMIT 20"
+
+VISITOR_ITEM_RATINGS_UPSERT_SQL = VISITOR_ITEM_RATINGS_SQL

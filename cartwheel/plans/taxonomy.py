@@ -83,3 +83,61 @@ def category_tree_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories that keep the forest from resolving, with the problem."""
     return ops.tree_problems(read_category_tree(spark, tables_dir)).select(
         F.col("categoryid").cast("bigint"), F.col("problem"))
+
+
+# Reference SQL (DuckDB) for the exact jobs above.
+
+_EDGES_SQL = "(SELECT DISTINCT categoryid, parentid FROM category_tree)"
+
+CATEGORY_ROOT_ANCESTORS_SQL = f"""
+WITH RECURSIVE walk(categoryid, current, parent) AS (
+  SELECT categoryid, categoryid, parentid FROM {_EDGES_SQL}
+  UNION ALL
+  SELECT w.categoryid, e.categoryid, e.parentid FROM walk w JOIN {_EDGES_SQL} e ON e.categoryid = w.parent)
+SELECT categoryid, current AS ancestorid FROM walk WHERE parent IS NULL
+"""
+
+ROOT_CATEGORIES_SQL = "SELECT DISTINCT categoryid FROM category_tree WHERE parentid IS NULL"
+
+ROOT_ANCESTOR_COUNT_SQL = f"SELECT COUNT(DISTINCT ancestorid) AS ancestors FROM ({CATEGORY_ROOT_ANCESTORS_SQL})"
+
+CATEGORY_OVERVIEW_SQL = f"""
+SELECT COUNT(*) AS category_rows, COUNT(DISTINCT categoryid) AS categories,
+       COUNT(CASE WHEN parentid IS NULL THEN 1 END) AS root_rows,
+       (SELECT COUNT(*) FROM {_EDGES_SQL}) AS distinct_edges
+FROM category_tree
+"""
+
+CATEGORIES_BY_PARENT_SQL = """
+SELECT DISTINCT parentid, categoryid FROM category_tree WHERE parentid IS NOT NULL ORDER BY 1, 2
+"""
+
+PARENT_CATEGORIES_SQL = "SELECT DISTINCT parentid FROM category_tree"
+
+CATEGORY_PATHS_SQL = f"""
+WITH RECURSIVE walk(categoryid, current, parent, depth, path) AS (
+  SELECT categoryid, categoryid, parentid, 0, [categoryid] FROM {_EDGES_SQL}
+  UNION ALL
+  SELECT w.categoryid, e.categoryid, e.parentid, w.depth + 1, LIST_PREPEND(e.categoryid, w.path)
+  FROM walk w JOIN {_EDGES_SQL} e ON e.categoryid = w.parent)
+SELECT categoryid, current AS ancestorid, CAST(depth AS INTEGER) AS depth, path
+FROM walk WHERE parent IS NULL
+"""
+
+# A walk continues only through categories with exactly one distinct parent;
+# set semantics (UNION) make the recursion stop on loops.
+CATEGORY_TREE_VALIDATION_SQL = f"""
+WITH RECURSIVE per AS (
+  SELECT categoryid, COUNT(*) AS parents, MAX(parentid) AS parentid FROM {_EDGES_SQL} GROUP BY categoryid),
+step AS (SELECT categoryid, parentid FROM per WHERE parents = 1 AND parentid IS NOT NULL),
+reach(start, current) AS (
+  SELECT categoryid, parentid FROM step
+  UNION
+  SELECT r.start, s.parentid FROM reach r JOIN step s ON s.categoryid = r.current)
+SELECT categoryid, 'conflicting_parent' AS problem FROM per WHERE parents > 1
+UNION ALL
+SELECT DISTINCT categoryid, 'missing_parent' FROM {_EDGES_SQL}
+WHERE parentid IS NOT NULL AND parentid NOT IN (SELECT categoryid FROM category_tree)
+UNION ALL
+SELECT DISTINCT start, 'cycle' FROM reach WHERE start = current
+"""
