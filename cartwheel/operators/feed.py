@@ -31,8 +31,12 @@ def _field(fields: Column, i: int) -> Column:
 def parse_records(feed: DataFrame) -> DataFrame:
     """Adds the typed fields and ``reason`` (``valid`` or the first failure)."""
     raw = records.csv_fields(F.col("record_value"))
-    cleaned = F.transform(raw, lambda f: records.null_if_missing(records.unquote(records.trim_spaces(f))))
-    parsed = feed.withColumn("_fields", cleaned)
+    cleaned = F.transform(F.transform(F.transform(raw, records.trim_spaces), records.unquote),
+                          records.null_if_missing)
+    # The split runs once per record: filters on the checks below cannot be
+    # pushed under a generator's output, so the optimizer does not copy the
+    # regular expression into each condition.
+    parsed = feed.select(*feed.columns, F.explode(F.array(cleaned)).alias("_fields"))
     text = {name: _field(F.col("_fields"), i) for i, name in enumerate(FEED_FIELDS)}
     typed = {name: records.strict_long(text[name])
              for name in ("timestamp", "visitorid", "itemid", "transactionid")}
