@@ -84,6 +84,18 @@ def top_buyers(funnel: DataFrame, n: int = 20) -> DataFrame:
     return funnel.orderBy(F.desc("transactions"), F.asc("visitorid")).limit(n)
 
 
+def item_funnel(events: DataFrame) -> DataFrame:
+    """Per item: events, counts by type, distinct visitors and two conversion
+    ratios, add-to-carts per view and transactions per add-to-cart (null when
+    the denominator is 0)."""
+    counts = events.groupBy("itemid").agg(_rows().alias("events"), *type_counts(),
+                                          F.count_distinct("visitorid").alias("visitors"))
+    return counts.select(
+        "itemid", "events", "views", "addtocart", "transactions", "visitors",
+        F.try_divide(F.col("addtocart"), F.col("views")).alias("view_to_cart"),
+        F.try_divide(F.col("transactions"), F.col("addtocart")).alias("cart_to_purchase"))
+
+
 def events_per_visitor(events: DataFrame) -> DataFrame:
     return events.groupBy("visitorid").agg(_rows().alias("counted_events"))
 

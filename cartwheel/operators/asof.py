@@ -21,53 +21,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WEEK_MS = 7 * 86_400_000
 
 
 def latest_at_or_before(probes: DataFrame, candidates: DataFrame, keys: Sequence[str],
-                        probe_time: str, candidate_time: str, order: Sequence[Column],
-                        groups: Sequence[str] = (), inclusive: bool = True,
-                        bucket_ms: int = WEEK_MS) -> DataFrame:
+                        probe_time: str, candidate_time: str, groups: Sequence[str] = (),
+                        inclusive: bool = True, bucket_ms: int = WEEK_MS) -> DataFrame:
     """For every distinct (keys, probe_time) of ``probes`` and every ``groups``
-    value among the key's candidates, the greatest candidate at or before
-    (``inclusive``) or strictly before the probe time.
+    value among the key's candidates, the latest candidate time at or before
+    (``inclusive``) or strictly before the probe time, as column ``latest``.
 
-    Candidates are compared by ``struct(candidate_time, *order)``; put a
-    negated column in ``order`` to prefer the smaller value on time ties.
-    Returns ``keys, probe_time, groups, best`` where ``best`` is that struct
-    (fields ``t`` and ``o0``, ``o1``, ...).  Probes with no candidate are
-    absent.
+    Probes with no candidate are absent.  Only times are aggregated (plain
+    longs, so hash aggregation applies); join the candidates back on
+    (keys, groups, latest) to fetch their other columns.
     """
     keys, groups = list(keys), list(groups)
     width = F.lit(bucket_ms)
-    best = F.struct(F.col(candidate_time).alias("t"),
-                    *[c.alias(f"o{i}") for i, c in enumerate(order)])
 
     probe = (probes.select(*keys, F.col(probe_time).alias("_t")).distinct()
              .withColumn("_b", F.floor(F.col("_t") / width)))
-    cand = (candidates.select(*keys, *groups, best.alias("_best"))
-            .withColumn("_b", F.floor(F.col("_best.t") / width)))
-    before = (F.col("_best.t") <= F.col("_t")) if inclusive else (F.col("_best.t") < F.col("_t"))
+    cand = (candidates.select(*keys, *groups, F.col(candidate_time).alias("_c"))
+            .withColumn("_b", F.floor(F.col("_c") / width)))
+    before = (F.col("_c") <= F.col("_t")) if inclusive else (F.col("_c") < F.col("_t"))
 
     # 1. candidates in the probe's own bucket
     within = (probe.join(cand, [*keys, "_b"]).where(before)
-              .groupBy(*keys, "_t", *groups).agg(F.max("_best").alias("_best")))
+              .groupBy(*keys, "_t", *groups).agg(F.max("_c").alias("_c")))
 
     # 2. each bucket's last candidate, valid until the next bucket with candidates;
     #    a (key, group) has at most one row per bucket, so the window is small
-    last = cand.groupBy(*keys, *groups, "_b").agg(F.max("_best").alias("_best"))
+    last = cand.groupBy(*keys, *groups, "_b").agg(F.max("_c").alias("_c"))
     last = last.withColumn("_next", F.lead("_b").over(Window.partitionBy(*keys, *groups).orderBy("_b")))
     probe_buckets = probe.select(*keys, F.col("_b").alias("_pb")).distinct()
     carried_to_bucket = (probe_buckets.join(last, keys)
                          .where((F.col("_b") < F.col("_pb"))
                                 & (F.col("_next").isNull() | (F.col("_pb") <= F.col("_next"))))
-                         .select(*keys, F.col("_pb").alias("_b"), *groups, "_best"))
-    carried = probe.join(carried_to_bucket, [*keys, "_b"]).select(*keys, "_t", *groups, "_best")
+                         .select(*keys, F.col("_pb").alias("_b"), *groups, "_c"))
+    carried = probe.join(carried_to_bucket, [*keys, "_b"]).select(*keys, "_t", *groups, "_c")
 
     # 3. the later of the two; in-bucket candidates are always later
     return (within.unionByName(carried)
-            .groupBy(*keys, "_t", *groups).agg(F.max("_best").alias("best"))
+            .groupBy(*keys, "_t", *groups).agg(F.max("_c").alias("latest"))
             .withColumnRenamed("_t", probe_time))

@@ -98,14 +98,16 @@ def event_categories_asof(events: DataFrame, props: DataFrame, ancestors: DataFr
     """Each event with the item's category in force at its time (the latest
     valid category row at or before it, the smallest id on ties) and its root;
     both null when there is none.  Repeated events stay repeated."""
-    cands = category_candidates(props, ancestors)
-    latest = asof.latest_at_or_before(
-        events, cands, keys=["itemid"], probe_time="timestamp", candidate_time="timestamp",
-        order=[-F.col("categoryid"), F.col("categoryid"), F.col("ancestorid")],
-        inclusive=True, bucket_ms=bucket_ms)
-    latest = latest.select("itemid", "timestamp", F.col("best.o1").alias("categoryid"),
-                           F.col("best.o2").alias("ancestorid"))
-    return (events.join(latest, ["itemid", "timestamp"], "left")
+    # one candidate per (item, time): the smallest category recorded then
+    cands = (category_candidates(props, ancestors).groupBy("itemid", "timestamp")
+             .agg(F.min("categoryid").alias("categoryid")))
+    cands = cands.join(ancestors, "categoryid")
+    latest = asof.latest_at_or_before(events, cands, keys=["itemid"], probe_time="timestamp",
+                                      candidate_time="timestamp", inclusive=True, bucket_ms=bucket_ms)
+    in_force = latest.join(
+        cands.select("itemid", F.col("timestamp").alias("latest"), "categoryid", "ancestorid"),
+        ["itemid", "latest"]).drop("latest")
+    return (events.join(in_force, ["itemid", "timestamp"], "left")
             .select("timestamp", "visitorid", "event", "itemid", "categoryid", "ancestorid"))
 
 
@@ -116,13 +118,13 @@ def property_recency_weights(events: DataFrame, props: DataFrame,
     item recorded strictly earlier, weight = unit / (event time - latest earlier
     property time): the closer the last change, the larger the weight."""
     history = props.where(~F.col("property").isin(*excluded)).select("itemid", "property", "timestamp")
-    latest = asof.latest_at_or_before(
-        events, history, keys=["itemid"], probe_time="timestamp", candidate_time="timestamp",
-        order=[], groups=["property"], inclusive=False, bucket_ms=bucket_ms)
+    latest = asof.latest_at_or_before(events, history, keys=["itemid"], probe_time="timestamp",
+                                      candidate_time="timestamp", groups=["property"],
+                                      inclusive=False, bucket_ms=bucket_ms)
     visits = events.select("timestamp", "itemid", "visitorid").distinct()
     return (visits.join(latest, ["itemid", "timestamp"])
             .select("timestamp", "itemid", "visitorid", "property",
-                    (F.lit(float(unit_ms)) / (F.col("timestamp") - F.col("best.t")).cast("double"))
+                    (F.lit(float(unit_ms)) / (F.col("timestamp") - F.col("latest")).cast("double"))
                     .alias("weight")))
 
 

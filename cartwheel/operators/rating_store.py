@@ -32,7 +32,9 @@ def _pair_sums(events: DataFrame) -> DataFrame:
 
 def create_rating_table(events: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write the ratings of ``events`` as a new table at ``path``."""
-    (_pair_sums(events).withColumn("bucket", _bucket(buckets))
+    # clustering by bucket first gives one file per bucket instead of one per
+    # bucket and writing task
+    (_pair_sums(events).withColumn("bucket", _bucket(buckets)).repartition("bucket")
      .write.mode("errorifexists").partitionBy("bucket").parquet(path))
 
 
@@ -46,7 +48,8 @@ def merge_events(spark: SparkSession, events: DataFrame, path: str,
     current = stored.join(touched, "bucket", "left_semi")
     merged = (current.unionByName(delta)
               .groupBy("bucket", "visitorid", "itemid")
-              .agg(F.sum("rating_exact").cast(STORED_TYPE).alias("rating_exact")))
+              .agg(F.sum("rating_exact").cast(STORED_TYPE).alias("rating_exact"))
+              .repartition("bucket"))
     # The merged buckets are materialised first: a job may not overwrite the
     # files it is still reading.
     merged = cut_lineage(merged)

@@ -45,6 +45,11 @@ def top_buyers(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return ops.top_buyers(ops.visitor_action_counts(read_events(spark, tables_dir)), n)
 
 
+def item_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: events by type, visitors and view-to-cart and cart-to-purchase ratios."""
+    return ops.item_funnel(read_events(spark, tables_dir))
+
+
 def events_per_visitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events of each visitor."""
     return ops.events_per_visitor(read_events(spark, tables_dir))
@@ -130,6 +135,14 @@ FREQUENT_BUYERS_SQL = f"SELECT * FROM ({_VISITOR_COUNTS_SQL}) WHERE transactions
 
 TOP_BUYERS_SQL = f"{_VISITOR_COUNTS_SQL} ORDER BY transactions DESC, visitorid LIMIT 20"
 
+ITEM_FUNNEL_SQL = f"""
+SELECT itemid, events, views, addtocart, transactions, visitors,
+       addtocart / NULLIF(views, 0) AS view_to_cart,
+       transactions / NULLIF(addtocart, 0) AS cart_to_purchase
+FROM (SELECT itemid, COUNT(*) AS events, {_TYPE_COUNTS_SQL}, COUNT(DISTINCT visitorid) AS visitors
+      FROM visitor_events GROUP BY itemid)
+"""
+
 EVENTS_PER_VISITOR_SQL = """
 SELECT visitorid, COUNT(*) AS counted_events FROM visitor_events GROUP BY visitorid
 """

@@ -15,6 +15,7 @@ CASES = [
     (activity.frequent_buyers, activity.FREQUENT_BUYERS_SQL, False),
     (activity.top_buyers, activity.TOP_BUYERS_SQL, True),
     (activity.events_per_visitor, activity.EVENTS_PER_VISITOR_SQL, False),
+    (activity.item_funnel, activity.ITEM_FUNNEL_SQL, False),
     (activity.visitor_activity_summary, activity.VISITOR_ACTIVITY_SUMMARY_SQL, False),
     (activity.visitor_activity_spread, activity.VISITOR_ACTIVITY_SPREAD_SQL, False),
     (activity.visitor_activity_zscores, activity.VISITOR_ACTIVITY_ZSCORES_SQL, False),
