@@ -48,10 +48,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="cartwheel-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartwheel-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a folder on shared storage "
         "(HDFS, S3, ...) that every executor can reach")
