@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel import schemas
 from cartwheel.operators import feed as ops
-from cartwheel.session import stable_dir
-from cartwheel.sources.tables import read_event_feed, stream_event_feed
+from cartwheel.session import fresh_dir, stable_dir
+from cartwheel.sources import avro_io
+from cartwheel.sources.tables import read_event_feed, read_events, stream_event_feed
 from cartwheel.streaming import feed_jobs
 
 
@@ -25,6 +27,14 @@ def event_feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.quality_report(read_event_feed(spark, tables_dir))
 
 
+def avro_event_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the events as a folder of Avro files, as the topic-landing jobs
+    kept them, and read them back with the events schema.  Needs spark-avro."""
+    path = out_dir or fresh_dir(spark, "events_avro")
+    avro_io.write_avro(read_events(spark, tables_dir), path)
+    return avro_io.read_avro(spark, path, schemas.EVENTS)
+
+
 def _run_dir(spark: SparkSession, name: str, tables_dir: str, run_dir: str | None) -> str:
     return run_dir or stable_dir(spark, name, tables_dir)
 

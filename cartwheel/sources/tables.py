@@ -54,3 +54,25 @@ def stream_event_feed(spark: SparkSession, source_dir: str, pattern: str = "even
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir.rstrip("/"))
+
+
+def stream_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
+                      starting_offsets: str = "earliest",
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The raw feed read from a Kafka topic, in the feed's columns: the record's
+    partition, offset, broker timestamp, key and value as text.
+
+    Needs the ``spark-sql-kafka-0-10`` module on the classpath.  Offsets are
+    tracked by the consuming query's checkpoint."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(
+        F.col("partition").cast("int").alias("feed_partition"),
+        F.col("offset").cast("bigint").alias("feed_offset"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("value").cast("string").alias("record_value"))
