@@ -142,10 +142,15 @@ def _weighted_sample_sd(value: str, weight: str) -> Column:
 def visitor_activity_zscores(counts: DataFrame) -> DataFrame:
     """Each visitor's count in standard units, (n - mean) / sd.
 
-    Mean and sd are one-row aggregates used as a scalar subquery, so the
-    visitors are not joined or shuffled again.  Null when sd is 0 or undefined."""
-    mean = counts.select(F.avg("counted_events")).scalar()
-    sd = visitor_activity_spread(counts).select("sd_events").scalar()
+    Mean and sd come from one one-row aggregate over the count histogram, used
+    as a scalar subquery, so the visitors are not joined or shuffled again.
+    Null when sd is 0 or undefined."""
+    histogram = counts.groupBy("counted_events").agg(_rows().alias("visitors"))
+    stats = histogram.agg(
+        (F.sum(F.col("counted_events") * F.col("visitors")) / F.sum("visitors")).alias("mean"),
+        _weighted_sample_sd("counted_events", "visitors").alias("sd"))
+    moments = stats.select(F.struct("mean", "sd")).scalar()
+    mean, sd = moments.getField("mean"), moments.getField("sd")
     return counts.select(
         "visitorid", "counted_events",
         F.when(sd > F.lit(0.0), (F.col("counted_events") - mean) / sd).alias("standard_units"),

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import activity as ops
+from cartwheel.session import cut_lineage
 from cartwheel.sources.tables import read_events
 
 
+def _visitor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per visitor, materialised once for jobs that read them several
+    times (one row per visitor, far smaller than the events)."""
+    return cut_lineage(ops.events_per_visitor(read_events(spark, tables_dir)))
+
+
 def event_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of the clickstream: events, distinct visitors, distinct items."""
     return ops.event_overview(read_events(spark, tables_dir))
@@ -68,12 +75,12 @@ def visitor_activity_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_activity_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each visitor's event count in standard units."""
-    return ops.visitor_activity_zscores(ops.events_per_visitor(read_events(spark, tables_dir)))
+    return ops.visitor_activity_zscores(_visitor_counts(spark, tables_dir))
 
 
 def visitor_activity_histogram(spark: SparkSession, tables_dir: str, width: float = 0.5) -> DataFrame:
     """Visitors per half-standard-unit bin of their event counts."""
-    counts = ops.events_per_visitor(read_events(spark, tables_dir))
+    counts = _visitor_counts(spark, tables_dir)
     return ops.visitor_activity_histogram(ops.visitor_activity_zscores(counts), width)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import activity, catalog, taxonomy
+from cartwheel.session import cut_lineage
 from cartwheel.sources.tables import read_category_tree, read_events, read_item_properties
 
 
@@ -13,20 +14,26 @@ def clickstream_profile_report(spark: SparkSession, tables_dir: str) -> DataFram
     """Event overview, activity summary and spread, property overview and
     category counts side by side.
 
-    Each part is a one-row aggregate; the parts over other tables enter as
-    scalar subqueries, so nothing is joined."""
+    The events are read twice: once for the row and item counts, once for the
+    per-visitor counts, which are materialised (one row per visitor) and feed
+    the visitor statistics.  Each part is a one-row aggregate entering as a
+    scalar subquery, so nothing is joined."""
     events = read_events(spark, tables_dir)
-    counts = activity.events_per_visitor(events)
+    counts = cut_lineage(activity.events_per_visitor(events))
+    visitors = counts.agg(F.count(F.lit(1)).alias("visitors"))
     parts = [
+        visitors,
         activity.visitor_activity_summary(counts),
         activity.visitor_activity_spread(counts),
         catalog.property_overview(read_item_properties(spark, tables_dir)),
         taxonomy.category_overview(read_category_tree(spark, tables_dir)).drop("distinct_edges"),
     ]
     scalars = [part.select(F.struct(*part.columns)).scalar().alias(f"_p{i}") for i, part in enumerate(parts)]
-    row = activity.event_overview(events).select("*", *scalars)
-    return row.select("events", "visitors", "items",
-                      *[F.col(f"_p{i}.{c}").alias(c) for i, part in enumerate(parts) for c in part.columns])
+    row = events.agg(F.count(F.lit(1)).alias("events"), F.count_distinct("itemid").alias("items"))
+    columns = {c: F.col(f"_p{i}.{c}") for i, part in enumerate(parts) for c in part.columns}
+    columns.update(events=F.col("events"), items=F.col("items"))
+    order = ["events", "visitors", "items"] + [c for part in parts[1:] for c in part.columns]
+    return row.select("*", *scalars).select(*[columns[c].alias(c) for c in order])
 
 
 # Reference SQL (DuckDB) of the profile row.
