@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import ids, weights
+from cartwheel.operators.preview import preview
 
 HOLDOUT_SALT = "holdout"
 FOLD_SALT = "fold"
@@ -68,4 +69,4 @@ def fold_train_validation(folded: DataFrame, fold: int = 0) -> DataFrame:
 
 def ratings_preview(ratings: DataFrame, n: int = 20) -> DataFrame:
     """The first n ratings by visitorid, then itemid."""
-    return ratings.orderBy("visitorid", "itemid").limit(n)
+    return preview(ratings, n, ["visitorid", "itemid"])

@@ -60,3 +60,10 @@ def test_folds_are_uniform_disjoint_and_independent(spark, sf001):
 def test_preview(spark):
     rows = ops.ratings_preview(ops.visitor_item_ratings(fx.events(spark)), 3).collect()
     assert [(r.visitorid, r.itemid) for r in rows] == [(1, 10), (2, 20), (3, 20)]
+
+
+def test_generic_preview(spark):
+    from cartwheel.operators.preview import preview
+    rows = preview(fx.events(spark), 2, ["visitorid", "timestamp"]).collect()
+    assert [(r.visitorid, r.timestamp) for r in rows] == [(1, fx.T), (1, fx.T + fx.D)]
+    assert preview(fx.events(spark), 3).count() == 3
