@@ -41,11 +41,11 @@ def typed_ratings(ratings: DataFrame) -> DataFrame:
                           F.col("rating").cast("double").alias("rating"))
 
 
-def train_test_split(ratings: DataFrame, weights_: tuple[float, float] = (0.8, 0.2),
+def train_test_split(ratings: DataFrame, split_weights: tuple[float, float] = (0.8, 0.2),
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Adds ``split``: each pair independently goes to test with probability
     test / (train + test), drawn from a hash of the seed and the pair."""
-    train_w, test_w = weights_
+    train_w, test_w = split_weights
     if train_w < 0 or test_w < 0 or train_w + test_w <= 0:
         raise ValueError("split weights must be non-negative and not both zero")
     draw = ids.seeded_unit(seed, HOLDOUT_SALT, F.col("visitorid"), F.col("itemid"))
