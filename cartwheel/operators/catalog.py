@@ -87,10 +87,9 @@ def event_root_categories(events: DataFrame, props: DataFrame, ancestors: DataFr
     meeting the events, and the copies are expanded after the join."""
     per_item = (category_candidates(props, ancestors)
                 .groupBy("itemid", "ancestorid").agg(F.count(F.lit(1)).alias("_copies")))
-    return (events.select("itemid", "timestamp").join(per_item, "itemid")
-            .select("itemid", "timestamp", "ancestorid",
-                    F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_")))\
-        .drop("_")
+    paired = events.select("itemid", "timestamp").join(per_item, "itemid")
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))
+    return paired.select("itemid", "timestamp", "ancestorid", copies.alias("_copy")).drop("_copy")
 
 
 def event_categories_asof(events: DataFrame, props: DataFrame, ancestors: DataFrame,

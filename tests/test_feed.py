@@ -3,7 +3,6 @@
 import glob
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
