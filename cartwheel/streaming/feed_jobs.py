@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwheel.functions.timefmt import utc_date
 from cartwheel.operators import feed as feed_ops
 from cartwheel.operators.activity import type_counts
 
@@ -44,13 +45,19 @@ def land_event_feed(stream: DataFrame, events_dir: str, quarantine_dir: str, che
                     dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True,
                     processing_time: str | None = None) -> StreamingQuery:
     """Append valid records, typed and with their feed position, to the events
-    table and invalid ones, with position and reason, to the quarantine table."""
+    table and invalid ones, with position and reason, to the quarantine table.
+
+    The events table is partitioned by micro-batch and by the event's UTC date,
+    so a reader filtering on ``event_date`` lists only the matching folders;
+    late records land in the folder of their own date."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = feed_ops.parse_records(batch).persist()
         try:
             (feed_ops.valid_events(parsed, keep_position=True)
-             .write.mode("overwrite").parquet(f"{events_dir}/batch={batch_id}"))
+             .withColumn("event_date", utc_date(F.col("timestamp")))
+             .write.mode("overwrite").partitionBy("event_date")
+             .parquet(f"{events_dir}/batch={batch_id}"))
             (parsed.where(F.col("reason") != F.lit(feed_ops.VALID))
              .select(*feed_ops.POSITION, "record_value", "reason")
              .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
@@ -93,8 +100,11 @@ def run_visitor_funnel(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                   available_now, processing_time)
 
 
-def read_landed_events(spark: SparkSession, events_dir: str) -> DataFrame:
-    return spark.read.parquet(events_dir).drop("batch")
+def read_landed_events(spark: SparkSession, events_dir: str, with_date: bool = False) -> DataFrame:
+    """The landed events; ``with_date`` keeps the ``event_date`` partition column
+    for pruned reads."""
+    landed = spark.read.parquet(events_dir).drop("batch")
+    return landed if with_date else landed.drop("event_date")
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:

@@ -121,3 +121,18 @@ def test_running_counts_survive_restart(spark, scratch):
     visitors = {r.visitorid: tuple(r)[1:] for r in
                 feed_jobs.read_latest_per_key(spark, f"{out}/visitors", "visitorid").collect()}
     assert visitors == {10: (1, 1, 0, 0), 11: (1, 0, 0, 0), 12: (1, 0, 0, 0), 14: (1, 0, 0, 1)}
+
+
+def test_landed_events_prune_by_date(spark, scratch):
+    source = os.path.join(scratch, "feed")
+    os.makedirs(source)
+    _write_chunks(spark, feed(spark), source, 1)
+    out = os.path.join(scratch, "out")
+    feed_jobs.land_event_feed(stream_event_feed(spark, source), f"{out}/events", f"{out}/q",
+                              f"{out}/ck").awaitTermination()
+    landed = feed_jobs.read_landed_events(spark, f"{out}/events", with_date=True)
+    day = landed.where(F.col("event_date") == F.lit("2024-01-01").cast("date"))
+    assert day.count() == 4
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert "event_date" not in feed_jobs.read_landed_events(spark, f"{out}/events").columns
