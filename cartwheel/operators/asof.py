@@ -6,11 +6,10 @@ its key and keeping the maximum fans out by the length of the key's whole
 history, and grouping a key's history into one array or window puts a hot key
 into one task.  Here time is cut into fixed buckets instead:
 
-1. probes meet the candidates of their own (key, bucket) only, with a time
-   condition, and keep the best one;
-2. the last candidate of every (key, bucket) is carried forward to the later
+1. the last candidate of every (key, bucket) is carried forward to the later
    probe buckets of that key, up to the next bucket that has candidates;
-3. the in-bucket winner, when there is one, beats the carried one.
+2. probes meet the candidates of their own (key, bucket) plus the carried
+   ones, with a time condition, and keep the latest.
 
 Every fan-out is bounded by the candidates of one key in one bucket, or by the
 number of buckets, never by a whole history; the result is exact for any
@@ -24,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import cut_lineage
+
 WEEK_MS = 7 * 86_400_000
 
 
@@ -36,33 +37,32 @@ def latest_at_or_before(probes: DataFrame, candidates: DataFrame, keys: Sequence
 
     Probes with no candidate are absent.  Only times are aggregated (plain
     longs, so hash aggregation applies); join the candidates back on
-    (keys, groups, latest) to fetch their other columns.
+    (keys, groups, latest) to fetch their other columns.  The distinct probes
+    and the candidates are each read once and checkpointed, since both feed
+    two branches of the plan.
     """
     keys, groups = list(keys), list(groups)
     width = F.lit(bucket_ms)
 
-    probe = (probes.select(*keys, F.col(probe_time).alias("_t")).distinct()
-             .withColumn("_b", F.floor(F.col("_t") / width)))
-    cand = (candidates.select(*keys, *groups, F.col(candidate_time).alias("_c"))
-            .withColumn("_b", F.floor(F.col("_c") / width)))
-    before = (F.col("_c") <= F.col("_t")) if inclusive else (F.col("_c") < F.col("_t"))
-
-    # 1. candidates in the probe's own bucket
-    within = (probe.join(cand, [*keys, "_b"]).where(before)
-              .groupBy(*keys, "_t", *groups).agg(F.max("_c").alias("_c")))
+    probe = cut_lineage(probes.select(*keys, F.col(probe_time).alias("_t")).distinct()
+                        .withColumn("_b", F.floor(F.col("_t") / width)))
+    cand = cut_lineage(candidates.select(*keys, *groups, F.col(candidate_time).alias("_c"))
+                       .withColumn("_b", F.floor(F.col("_c") / width)))
 
-    # 2. each bucket's last candidate, valid until the next bucket with candidates;
-    #    a (key, group) has at most one row per bucket, so the window is small
+    # each bucket's last candidate, valid until the next bucket with candidates;
+    # a (key, group) has at most one row per bucket, so the window is small
     last = cand.groupBy(*keys, *groups, "_b").agg(F.max("_c").alias("_c"))
     last = last.withColumn("_next", F.lead("_b").over(Window.partitionBy(*keys, *groups).orderBy("_b")))
     probe_buckets = probe.select(*keys, F.col("_b").alias("_pb")).distinct()
-    carried_to_bucket = (probe_buckets.join(last, keys)
-                         .where((F.col("_b") < F.col("_pb"))
-                                & (F.col("_next").isNull() | (F.col("_pb") <= F.col("_next"))))
-                         .select(*keys, F.col("_pb").alias("_b"), *groups, "_c"))
-    carried = probe.join(carried_to_bucket, [*keys, "_b"]).select(*keys, "_t", *groups, "_c")
+    carried = (probe_buckets.join(last, keys)
+               .where((F.col("_b") < F.col("_pb"))
+                      & (F.col("_next").isNull() | (F.col("_pb") <= F.col("_next"))))
+               .select(*keys, F.col("_pb").alias("_b"), *groups, "_c"))
 
-    # 3. the later of the two; in-bucket candidates are always later
-    return (within.unionByName(carried)
+    # a probe meets the candidates of its own bucket plus, per group, the last
+    # one of an earlier bucket (always before it); the latest qualifying wins
+    reach = cand.select(*keys, "_b", *groups, "_c").unionByName(carried)
+    before = (F.col("_c") <= F.col("_t")) if inclusive else (F.col("_c") < F.col("_t"))
+    return (probe.join(reach, [*keys, "_b"]).where(before)
             .groupBy(*keys, "_t", *groups).agg(F.max("_c").alias("latest"))
             .withColumnRenamed("_t", probe_time))
