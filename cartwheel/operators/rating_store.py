@@ -30,11 +30,18 @@ def _pair_sums(events: DataFrame) -> DataFrame:
         F.sum(weight).cast(STORED_TYPE).alias("rating_exact"))
 
 
+def _clustered(df: DataFrame) -> DataFrame:
+    """Range-partition by (bucket, pair): each writing task covers a contiguous
+    slice of one or two buckets, so tasks stay evenly sized however large a
+    bucket is, and the table gets about one file per task rather than one per
+    task and bucket."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, "bucket", "visitorid", "itemid")
+
+
 def create_rating_table(events: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write the ratings of ``events`` as a new table at ``path``."""
-    # clustering by bucket first gives one file per bucket instead of one per
-    # bucket and writing task
-    (_pair_sums(events).withColumn("bucket", _bucket(buckets)).repartition("bucket")
+    (_clustered(_pair_sums(events).withColumn("bucket", _bucket(buckets)))
      .write.mode("errorifexists").partitionBy("bucket").parquet(path))
 
 
@@ -46,10 +53,9 @@ def merge_events(spark: SparkSession, events: DataFrame, path: str,
     stored = spark.read.parquet(path)
     touched = delta.select("bucket").distinct()
     current = stored.join(touched, "bucket", "left_semi")
-    merged = (current.unionByName(delta)
-              .groupBy("bucket", "visitorid", "itemid")
-              .agg(F.sum("rating_exact").cast(STORED_TYPE).alias("rating_exact"))
-              .repartition("bucket"))
+    merged = _clustered(current.unionByName(delta)
+                        .groupBy("bucket", "visitorid", "itemid")
+                        .agg(F.sum("rating_exact").cast(STORED_TYPE).alias("rating_exact")))
     # The merged buckets are materialised first: a job may not overwrite the
     # files it is still reading.
     merged = cut_lineage(merged)
