@@ -61,8 +61,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def stable_dir(spark: SparkSession, name: str, *identity: object) -> str:
-    """A folder named by a job and its inputs, so a restart finds earlier work."""
-    digest = hashlib.sha1("|".join(map(str, identity)).encode()).hexdigest()[:16]
+    """A folder named by a job, its inputs and the library version, so a
+    restart finds earlier work while a new version, whose stored layout may
+    differ, starts afresh."""
+    from cartwheel import __version__
+    digest = hashlib.sha1("|".join(map(str, (__version__, *identity))).encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/cartwheel/{name}-{digest}"
 
 
