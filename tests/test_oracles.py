@@ -61,3 +61,22 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql, ordered):
     assert_same(job(spark, sf001), duck(sf001), sql, ordered=ordered, rel=1e-9)
+
+
+# Jobs that resolve the category forest; on the odd tables it has conflicting
+# parents, so they must fail there rather than return rows.
+TREE_JOBS = {catalog.event_root_categories, catalog.event_root_categories_asof,
+             catalog.root_category_activity, taxonomy.category_root_ancestors,
+             taxonomy.root_ancestor_count, taxonomy.category_paths}
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_tables(spark, job, sql, ordered):
+    from tests.conftest import data_root
+    from cartwheel.operators.taxonomy import CategoryTreeError
+    odd = f"{data_root()}/odd"
+    if job in TREE_JOBS:
+        with pytest.raises(CategoryTreeError):
+            job(spark, odd).collect()
+        return
+    assert_same(job(spark, odd), duck(odd), sql, ordered=ordered, rel=1e-9)
