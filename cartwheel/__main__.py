@@ -43,8 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     available = jobs()
     if args.list:
         for name, fn in sorted(available.items()):
-            summary = (fn.__doc__ or "").strip().splitlines()
-            print(f"{name:38s} {summary[0] if summary else ''}")
+            first_paragraph = (fn.__doc__ or "").strip().split("\n\n")[0]
+            print(f"{name:38s} {' '.join(first_paragraph.split())}")
         return 0
     if not (args.job and args.tables_dir and args.out_dir):
         parser.error("JOB, TABLES_DIR and OUT_DIR are required")
