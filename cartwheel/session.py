@@ -9,9 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock rendering, adaptive execution
-# (runtime broadcast conversion, partition coalescing and skew-join splitting)
-# and Arrow transfer for the few pandas steps.
+# (runtime broadcast conversion, partition coalescing and skew-join splitting),
+# removal of checkpoint files once nothing refers to them (a cross-validated
+# search checkpoints every fold's scored pairs), and Arrow transfer.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
