@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import records, timefmt
+from cartwheel.functions.timefmt import utc_date
 from cartwheel.operators import asof
 from cartwheel.operators.activity import type_counts
 
@@ -134,3 +135,12 @@ def activity_by_root_category(events_with_roots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), *type_counts(),
         F.count_distinct("visitorid").alias("visitors"),
         F.count_distinct("itemid").alias("items"))
+
+
+def daily_activity_by_root_category(events_with_roots: DataFrame) -> DataFrame:
+    """Per root category (null for none) and UTC day: events, counts by type
+    and distinct visitors and items."""
+    return events_with_roots.groupBy("ancestorid", utc_date(F.col("timestamp")).alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"), *type_counts(),
+        F.count_distinct("visitorid").alias("visitors"),
+        F.count_distinct("itemid").alias("items"))

@@ -70,6 +70,11 @@ def root_category_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.activity_by_root_category(event_root_categories_asof(spark, tables_dir))
 
 
+def root_category_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events by type, visitors and items per root category at event time and UTC day."""
+    return ops.daily_activity_by_root_category(event_root_categories_asof(spark, tables_dir))
+
+
 def property_recency_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event and item property, how recently the property last changed."""
     return ops.property_recency_weights(read_events(spark, tables_dir),
@@ -154,6 +159,15 @@ SELECT ancestorid, COUNT(*) AS events,
 FROM ({EVENT_ROOT_CATEGORIES_ASOF_SQL}) GROUP BY ancestorid
 """
 
+ROOT_CATEGORY_DAILY_ACTIVITY_SQL = f"""
+SELECT ancestorid, CAST(EPOCH_MS(timestamp) AS DATE) AS event_date, COUNT(*) AS events,
+       COUNT(CASE WHEN event = 'view' THEN 1 END) AS views,
+       COUNT(CASE WHEN event = 'addtocart' THEN 1 END) AS addtocart,
+       COUNT(CASE WHEN event = 'transaction' THEN 1 END) AS transactions,
+       COUNT(DISTINCT visitorid) AS visitors, COUNT(DISTINCT itemid) AS items
+FROM ({EVENT_ROOT_CATEGORIES_ASOF_SQL}) GROUP BY 1, 2
+"""
+
 # The plain theta join: every earlier row of the item's other properties.
 PROPERTY_RECENCY_WEIGHTS_SQL = f"""
 SELECT e.timestamp, e.itemid, e.visitorid, p.property,

@@ -34,6 +34,7 @@ CASES = [
     (catalog.event_root_categories, catalog.EVENT_ROOT_CATEGORIES_SQL, False),
     (catalog.event_root_categories_asof, catalog.EVENT_ROOT_CATEGORIES_ASOF_SQL, False),
     (catalog.root_category_activity, catalog.ROOT_CATEGORY_ACTIVITY_SQL, False),
+    (catalog.root_category_daily_activity, catalog.ROOT_CATEGORY_DAILY_ACTIVITY_SQL, False),
     (catalog.property_recency_weights, catalog.PROPERTY_RECENCY_WEIGHTS_SQL, False),
     (taxonomy.root_categories, taxonomy.ROOT_CATEGORIES_SQL, False),
     (taxonomy.category_root_ancestors, taxonomy.CATEGORY_ROOT_ANCESTORS_SQL, False),
@@ -66,7 +67,8 @@ def test_job_matches_sql(spark, sf001, job, sql, ordered):
 # Jobs that resolve the category forest; on the odd tables it has conflicting
 # parents, so they must fail there rather than return rows.
 TREE_JOBS = {catalog.event_root_categories, catalog.event_root_categories_asof,
-             catalog.root_category_activity, taxonomy.category_root_ancestors,
+             catalog.root_category_activity, catalog.root_category_daily_activity,
+             taxonomy.category_root_ancestors,
              taxonomy.root_ancestor_count, taxonomy.category_paths}
 
 

@@ -21,6 +21,7 @@ JOBS = [
     catalog.properties_per_item, catalog.item_categories, catalog.active_item_categories,
     catalog.items_in_root_categories, catalog.event_root_categories,
     catalog.event_root_categories_asof, catalog.root_category_activity,
+    catalog.root_category_daily_activity,
     catalog.property_recency_weights, taxonomy.root_ancestor_count, taxonomy.category_overview,
     taxonomy.categories_by_parent, taxonomy.parent_categories, taxonomy.category_paths,
     taxonomy.category_tree_validation, ratings.event_ratings, ratings.visitor_item_ratings,
