@@ -89,6 +89,13 @@ def visitor_activity_quantiles_approx(spark: SparkSession, tables_dir: str) -> D
     return ops.visitor_activity_quantiles_approx(ops.events_per_visitor(read_events(spark, tables_dir)))
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visitor's sessions (split at gaps over 30 minutes) with their span,
+    events, distinct items and transactions."""
+    from cartwheel.operators.sessions import visitor_sessions as sessions
+    return sessions(read_events(spark, tables_dir))
+
+
 def events_per_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per UTC weekday, Monday first."""
     return ops.events_per_weekday(read_events(spark, tables_dir))
@@ -181,6 +188,20 @@ FROM ({VISITOR_ACTIVITY_ZSCORES_SQL}) WHERE standard_units IS NOT NULL
 GROUP BY 1
 """
 
+VISITOR_SESSIONS_SQL = """
+WITH g AS (
+  SELECT *, CASE WHEN LAG(timestamp) OVER (PARTITION BY visitorid ORDER BY timestamp) IS NULL
+                   OR timestamp - LAG(timestamp) OVER (PARTITION BY visitorid ORDER BY timestamp) > 1800000
+                 THEN 1 ELSE 0 END AS s
+  FROM visitor_events),
+n AS (SELECT *, SUM(s) OVER (PARTITION BY visitorid ORDER BY timestamp
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS session FROM g)
+SELECT visitorid, CAST(session AS INTEGER) AS session, MIN(timestamp) AS start_time,
+       MAX(timestamp) AS end_time, COUNT(*) AS events, COUNT(DISTINCT itemid) AS items,
+       COUNT(CASE WHEN event = 'transaction' THEN 1 END) AS transactions
+FROM n GROUP BY visitorid, session
+"""
+
 EVENTS_PER_WEEKDAY_SQL = """
 SELECT CAST(ISODOW(EPOCH_MS(timestamp)) AS INTEGER) AS weekday,
        DAYNAME(EPOCH_MS(timestamp)) AS day_name, COUNT(*) AS events

@@ -20,6 +20,7 @@ CASES = [
     (activity.visitor_activity_spread, activity.VISITOR_ACTIVITY_SPREAD_SQL, False),
     (activity.visitor_activity_zscores, activity.VISITOR_ACTIVITY_ZSCORES_SQL, False),
     (activity.visitor_activity_histogram, activity.VISITOR_ACTIVITY_HISTOGRAM_SQL, False),
+    (activity.visitor_sessions, activity.VISITOR_SESSIONS_SQL, False),
     (activity.events_per_weekday, activity.EVENTS_PER_WEEKDAY_SQL, True),
     (activity.daily_event_counts, activity.DAILY_EVENT_COUNTS_SQL, False),
     (activity.active_items, activity.ACTIVE_ITEMS_SQL, False),

@@ -15,7 +15,7 @@ JOBS = [
     activity.top_buyers, activity.events_per_visitor, activity.item_funnel,
     activity.visitor_activity_summary, activity.visitor_activity_spread,
     activity.visitor_activity_zscores, activity.visitor_activity_histogram,
-    activity.visitor_activity_quantiles_approx, activity.events_per_weekday,
+    activity.visitor_activity_quantiles_approx, activity.visitor_sessions, activity.events_per_weekday,
     activity.daily_event_counts, activity.active_items, activity.events_with_date,
     catalog.property_history_load, catalog.distinct_item_properties, catalog.property_overview,
     catalog.properties_per_item, catalog.item_categories, catalog.active_item_categories,

@@ -73,3 +73,30 @@ def test_asof_under_skew(spark, skewed):
 
     wrong = [r for r in got.collect() if r.categoryid != expected(r.timestamp, r.itemid)]
     assert not wrong
+
+
+def test_sessions_split_a_busy_visitor_correctly(spark, skewed):
+    from cartwheel.operators.sessions import visitor_sessions
+    ev = fx.events(spark, skewed)
+    got = visitor_sessions(ev, num_partitions=8).toPandas()
+    pdf = pd.DataFrame(skewed, columns=["timestamp", "visitorid", "event", "itemid", "transactionid"])
+    pdf = pdf.sort_values(["visitorid", "timestamp"])
+    gap = pdf.groupby("visitorid")["timestamp"].diff()
+    pdf["session"] = (gap.isna() | (gap > 30 * 60 * 1000)).astype(int).groupby(pdf["visitorid"]).cumsum() - 1
+    want = pdf.groupby(["visitorid", "session"]).agg(
+        start_time=("timestamp", "min"), end_time=("timestamp", "max"), events=("timestamp", "size"),
+        items=("itemid", "nunique"), transactions=("event", lambda s: int((s == "transaction").sum()))
+    ).reset_index()
+    merged = got.merge(want, on=["visitorid", "session"], suffixes=("", "_want"))
+    assert len(merged) == len(want) == len(got)
+    for col in ("start_time", "end_time", "events", "items", "transactions"):
+        assert (merged[col] == merged[f"{col}_want"]).all(), col
+    assert got[got.visitorid == 1].session.max() > 10
+
+
+def test_session_gap_is_strict(spark):
+    from cartwheel.operators.sessions import visitor_sessions
+    gap = 30 * 60 * 1000
+    rows = [(fx.T, 1, "view", 1, None), (fx.T + gap, 1, "view", 2, None), (fx.T + 2 * gap + 1, 1, "view", 1, None)]
+    got = sorted((r.session, r.events) for r in visitor_sessions(fx.events(spark, rows)).collect())
+    assert got == [(0, 2), (1, 1)]
