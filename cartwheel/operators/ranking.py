@@ -26,10 +26,11 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str], order: Sequenc
 
     ``groups`` plus ``order`` must order the rows totally (no two rows equal
     on all of them); ``order`` may use ``F.desc``."""
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + list(order)
-    numbered = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    # without an explicit count, adaptive execution sizes the range partitions
+    # to the data; merged partitions are contiguous ranges, so order holds
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    numbered = (ranged.sortWithinPartitions(*keys)
                 .withColumn("_row", F.monotonically_increasing_id()))
     numbered = cut_lineage(numbered).withColumn("_part", F.shiftright(F.col("_row"), 33))
     spans = numbered.groupBy(*groups, "_part").agg(F.min("_row").alias("_first"),

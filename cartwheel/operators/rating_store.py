@@ -34,9 +34,8 @@ def _clustered(df: DataFrame) -> DataFrame:
     """Range-partition by (bucket, pair): each writing task covers a contiguous
     slice of one or two buckets, so tasks stay evenly sized however large a
     bucket is, and the table gets about one file per task rather than one per
-    task and bucket."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, "bucket", "visitorid", "itemid")
+    task and bucket.  Adaptive execution sizes the partitions to the data."""
+    return df.repartitionByRange("bucket", "visitorid", "itemid")
 
 
 def create_rating_table(events: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:

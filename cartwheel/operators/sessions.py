@@ -24,11 +24,10 @@ def visitor_sessions(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
                      num_partitions: int | None = None) -> DataFrame:
     """One row per session: visitorid, session (0 for a visitor's first),
     start_time, end_time, events, distinct items and transactions."""
-    spark = events.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = events.select("visitorid", "timestamp", "itemid", "event")
-    sliced = cut_lineage(rows.repartitionByRange(parts, "visitorid", "timestamp")
-                         .withColumn("_part", F.spark_partition_id()))
+    keys = ["visitorid", "timestamp"]
+    ranged = rows.repartitionByRange(num_partitions, *keys) if num_partitions else rows.repartitionByRange(*keys)
+    sliced = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
 
     # per slice: its last time, and the last time of the visitor's previous slice
     slices = sliced.groupBy("visitorid", "_part").agg(F.min("timestamp").alias("_first"),
