@@ -27,6 +27,8 @@ SHARD_ROWS = 800
 _PIVOTS, _OVERLAP = 32, 3
 _DEGREE, _BEAM, _CANDIDATES = 16, 12, 48
 _CHUNK_ROWS = 5000
+#: Pivots at least this similar stand for the same crowd.
+_SAME_CROWD = 0.85
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -44,8 +46,14 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
 def _nearest_pivots(points: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
     if points.empty or pivots.empty:
         return pd.DataFrame({"vec_id": [], "shard": [], "pivot": []})
-    close = np.stack(points.unit) @ np.stack(pivots.unit).T
-    nearest = np.argsort(-close, axis=1, kind="stable")[:, :_OVERLAP]
+    pivots = pivots.sort_values("vec_id", ignore_index=True)
+    x = np.stack(pivots.unit)
+    apart: list[int] = []
+    for i in range(len(x)):
+        if not apart or (x[apart] @ x[i]).max() < _SAME_CROWD:
+            apart.append(i)
+    pivots, close = pivots.iloc[apart], np.stack(points.unit) @ x[apart].T
+    nearest = np.argsort(-close, axis=1, kind="stable")[:, :min(_OVERLAP, -(-len(apart) // 2))]
     return pd.DataFrame({"vec_id": np.repeat(points.vec_id.to_numpy(), nearest.shape[1]), "shard": points.shard.iloc[0],
                          "pivot": pivots.vec_id.to_numpy()[nearest.ravel()]})
 
@@ -54,17 +62,18 @@ def shards(points: DataFrame) -> DataFrame:
     """(shard, vec_id): overlapping shards of about ``SHARD_ROWS`` vectors or fewer.
 
     A shard that is too large is cut around about ``_PIVOTS`` of its own vectors, as
-    often as needed.  Dense regions hold more pivots, so a crowd of similar vectors is
-    cut too.
+    often as needed.  Pivots keep apart from each other, so a crowd of similar vectors
+    stays in one shard, where all its links can be found, however many they are.
     """
-    members = points.select(F.xxhash64("label").alias("shard"), "vec_id")
+    members = points.select(F.xxhash64("label").alias("shard"), "vec_id", F.lit(None).cast("long").alias("before"))
     done = None
     while True:
         sizes = members.groupBy("shard").agg(F.count("*").alias("n"))
         sized = cut_lineage(members.join(sizes, "shard"))
-        small = sized.where(F.col("n") <= SHARD_ROWS).select("shard", "vec_id")
+        is_done = (F.col("n") <= SHARD_ROWS) | (F.coalesce(F.col("n") / F.col("before"), F.lit(0.0)) > 0.8)
+        small = sized.where(is_done).select("shard", "vec_id")
         done = small if done is None else done.unionByName(small)
-        large = sized.where(F.col("n") > SHARD_ROWS)
+        large = sized.where(~is_done)
         if large.isEmpty():
             return done
         draw = F.pmod(F.xxhash64("shard", "vec_id"), F.lit(1 << 30)) / float(1 << 30)
@@ -76,7 +85,8 @@ def shards(points: DataFrame) -> DataFrame:
         rows = rows.select("vec_id", "shard", "unit", F.pmod(F.xxhash64("vec_id"), chunks).alias("chunk"))
         cut = rows.groupBy("shard", "chunk").cogroup(pivots.groupBy("shard", "chunk")).applyInPandas(
             _nearest_pivots, "vec_id long, shard long, pivot long")
-        members = cut.select(F.xxhash64("shard", "pivot").alias("shard"), "vec_id")
+        before = sizes.withColumnsRenamed({"n": "before"})
+        members = cut.join(before, "shard").select(F.xxhash64("shard", "pivot").alias("shard"), "vec_id", "before")
 
 
 def _prune(x: np.ndarray, candidates: np.ndarray, alpha: float) -> np.ndarray:
@@ -97,32 +107,46 @@ def _prune(x: np.ndarray, candidates: np.ndarray, alpha: float) -> np.ndarray:
     return chosen
 
 
-def _search(x: np.ndarray, graph: np.ndarray, start: int, radius: float) -> np.ndarray:
-    """Similarity of every vector (row) to those it met on its way through the graph; -2: not met.
+def _search(x: np.ndarray, queries: np.ndarray, graph: np.ndarray, start: int, radius: float) -> np.ndarray:
+    """Similarity of each query (row) to the vectors it met on its way through the graph; -2: not met.
 
-    Each search expands the nearest vector it has not expanded, until ``_BEAM`` nearer
-    ones are known and none within the radius is left.
+    A search starts from the medoid and, as the query is in the graph itself, from there.
+    It first expands the nearest vector it has not expanded, until ``_BEAM``
+    nearer ones are known.  Then it expands all it met within the radius, and what it
+    meets there in turn.
     """
-    n = len(x)
-    met = np.full((n, n), -2.0, np.float32)
-    met[:, start] = x @ x[start]
-    open_ = met.copy()
-    active = np.arange(n)
+    met = np.full((len(queries), len(x)), -2.0, np.float32)
+    met[:, start] = x[queries] @ x[start]
+    met[np.arange(len(queries)), queries] = 1
+    unexpanded = met.copy()
+
+    def meet(row: np.ndarray, node: np.ndarray) -> None:
+        new = np.zeros(met.shape, bool)
+        neighbours = graph[node]
+        at, column = np.nonzero(neighbours >= 0)
+        new[row[at], neighbours[at, column]] = True
+        row, to = np.nonzero(new & (met == -2))
+        met[row, to] = unexpanded[row, to] = np.einsum("nd,nd->n", x[queries[row]], x[to])
+
+    active = np.arange(len(queries))
     while len(active):
-        best = np.argmax(open_[active], axis=1)
-        value = open_[active, best]
-        nearer = (met[active] > value[:, None]).sum(axis=1)
-        go = (value > -2) & ((nearer < _BEAM) | (value >= radius))
+        best = np.argmax(unexpanded[active], axis=1)
+        value = unexpanded[active, best]
+        go = (value > -2) & ((met[active] > value[:, None]).sum(axis=1) < _BEAM)
         active, best = active[go], best[go]
-        open_[active, best] = -2
-        neighbours = graph[best]
-        new = (neighbours >= 0) & (met[active[:, None], neighbours] == -2)
-        row, column = np.nonzero(new)
-        to = neighbours[row, column]
-        close = np.einsum("nd,nd->n", x[active[row]], x[to])
-        met[active[row], to] = close
-        open_[active[row], to] = close
-    return met
+        unexpanded[active, best] = -2
+        meet(active, best)
+    while True:
+        row, node = np.nonzero(unexpanded >= radius)
+        if not len(row):
+            return met
+        unexpanded[row, node] = -2
+        meet(row, node)
+
+
+def _query_chunks(n: int) -> list[np.ndarray]:
+    """Rows in runs whose similarities to all ``n`` vectors take a few megabytes."""
+    return np.array_split(np.arange(n), -(-n * n // 250_000))
 
 
 def _medoid(x: np.ndarray) -> int:
@@ -135,9 +159,12 @@ def _build(points: pd.DataFrame) -> pd.DataFrame:
     x, n = np.stack(points.unit).astype(np.float32), len(points)
     graph = np.random.default_rng(5).integers(0, n, (n, _DEGREE))
     for alpha in (1.0, 1.2):
-        met = _search(x, graph, _medoid(x), 2.0)
-        found = np.argpartition(-met, min(_CANDIDATES, n - 1), axis=1)[:, :_CANDIDATES]
-        found = np.where(np.take_along_axis(met, found, axis=1) > -2, found, -1)
+        found = []
+        for queries in _query_chunks(n):
+            met = _search(x, queries, graph, _medoid(x), 2.0)
+            best = np.argpartition(-met, min(_CANDIDATES, n - 1), axis=1)[:, :_CANDIDATES]
+            found.append(np.where(np.take_along_axis(met, best, axis=1) > -2, best, -1))
+        found = np.concatenate(found)
         graph = _prune(x, np.concatenate((found, graph), axis=1), alpha)
         source, place = np.nonzero(graph >= 0)
         target = graph[source, place]
@@ -169,12 +196,14 @@ def _links(points: pd.DataFrame, lists: pd.DataFrame, threshold: float) -> pd.Da
     graph = np.full((len(ids), int(rank.max(initial=0)) + 1), -1)
     graph[source, rank] = place
     x = exact.astype(np.float32)
-    met = _search(x, graph, _medoid(x), threshold - 1e-4)
-    a, b = np.nonzero(met >= threshold - 1e-4)
-    a, b = np.minimum(a, b), np.maximum(a, b)
-    a, b = np.unique(np.stack((a, b))[:, a < b], axis=1)
-    linked = np.einsum("nd,nd->n", exact[a], exact[b]) >= threshold
-    return pd.DataFrame({"src": ids[a[linked]], "dst": ids[b[linked]]})
+    pairs = [np.zeros((2, 0), np.int64)]
+    for queries in _query_chunks(len(x)):
+        a, b = np.nonzero(_search(x, queries, graph, _medoid(x), threshold - 1e-4) >= threshold - 1e-4)
+        a = queries[a]
+        linked = (a != b) & (np.einsum("nd,nd->n", exact[a], exact[b]) >= threshold)
+        pairs.append(np.stack((np.minimum(a, b), np.maximum(a, b)))[:, linked])
+    a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    return pd.DataFrame({"src": ids[a], "dst": ids[b]})
 
 
 def similar_vectors(points: DataFrame, threshold: float) -> DataFrame:
