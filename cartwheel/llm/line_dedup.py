@@ -22,11 +22,12 @@ from cartwheel.sources.tables import table_path
 
 #: Shorter lines are ordinary phrases, not copies; an edit in a shorter one changes its sense.
 MIN_WORDS, MIN_WORDS_NEAR = 5, 10
-_WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(text, _WHITE_SPACE), lambda w: w != "")
+def _words(line: Column) -> Column:
+    """Words parted by ASCII white space; most lines have only blanks, which split faster."""
+    parts = F.when(line.rlike(r"[\x09-\x0D]"), F.split(line, r"[\x20\x09-\x0D]")).otherwise(F.split(line, " "))
+    return F.filter(parts, lambda w: w != "")
 
 
 def _half_keys(words: Column, size: Column) -> Column:
