@@ -29,6 +29,7 @@ from cartwheel.session import cut_lineage
 from cartwheel.sources.tables import table_path
 
 _COUNTERS = 1 << 16
+_FLAGS = 1 << 20
 _MAX_SHARED = 8
 #: Reading one more indexed shingle against verifying one candidate pair.
 _VERIFY_COST = 20.0
@@ -76,8 +77,7 @@ def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int,
             sizes, ids, shared, prefixes = [], [], [], []
             for own in shingle_hashes(hashes, bounds, words):
                 sizes.append(len(own))
-                with np.errstate(over="ignore"):
-                    set_id = int((mix(own).sum(dtype=np.uint64) + np.uint64(len(own))).astype(np.int64)) if len(own) else None
+                set_id = _set_id(own) if len(own) else None
                 ids.append(set_id)
                 if set_id is None or set_id in seen:
                     shared.append(None)
@@ -93,12 +93,39 @@ def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int,
                 ["doc_id", "n_shingles", "set_id", "shared", "prefix"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _set_id(shingles: np.ndarray) -> int:
+    with np.errstate(over="ignore"):
+        return int((mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64))
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int, flags: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(set_id, shingles) of the sets whose flag is up, once in each task."""
+    seen: set[int] = set()
     for batch in batches:
-        for row, hashes, bounds in word_hashes(batch.column(1)):
-            sets = [s.astype(np.int64) for s in shingle_hashes(hashes, bounds, words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)),
-                                              pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"])
+        for _, hashes, bounds in word_hashes(batch.column(0)):
+            ids, sets = [], []
+            for own in shingle_hashes(hashes, bounds, words):
+                set_id = _set_id(own) if len(own) else None
+                if set_id is not None and flags[set_id % _FLAGS] and set_id not in seen:
+                    seen.add(set_id)
+                    ids.append(set_id)
+                    sets.append(own.astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                                             ["set_id", "shingles"])
+
+
+def _sets_of(wanted: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """(set_id, shingles) of the wanted sets.
+
+    Texts are read again rather than shuffled.  A fixed number of flags tells which of
+    them may be wanted; a join drops those that only share a flag.
+    """
+    flags = np.zeros(_FLAGS, bool)
+    for row in wanted.select(F.pmod("set_id", F.lit(_FLAGS)).alias("flag")).distinct().toLocalIterator():
+        flags[row.flag] = True
+    sets = documents.select("text").mapInArrow(
+        partial(_shingle_sets, words=words, flags=flags), "set_id long, shingles array<long>")
+    return sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def _similar_sizes(a: str, b: str, percent: int) -> Column:
@@ -127,16 +154,17 @@ def _with_group(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
 def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (src, dst) between sets that join all sets which similarity connects."""
     prefixes = index.where("prefix IS NOT NULL")
-    postings = prefixes.select("set_id", "n_shingles", "shared", F.explode("prefix").alias("shingle"))
-    postings = postings.repartition("shingle")
-    common = postings.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-    postings = postings.join(common.where("a <> b").select("shingle"), "shingle")
-    postings = cut_lineage(postings.dropDuplicates(["shingle", "set_id"]))
-
-    wanted = postings.select("set_id").distinct()
-    places = prefixes.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = documents.select("doc_id", "text").join(places, "doc_id").select("set_id", "text")
-    sets = cut_lineage(texts.mapInArrow(partial(_shingle_sets, words=words), "set_id long, shingles array<long>"))
+    postings = prefixes.select("set_id", F.col("n_shingles").cast("int").alias("n_shingles"),
+                               F.explode("prefix").alias("shingle")).repartition("shingle")
+    # A shingle counts where two sets have it that are alike in size.
+    common = postings.groupBy("shingle").agg(
+        F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("n"),
+        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
+    common = common.where((F.col("a") != F.col("b")) & ((F.col("n") > 2) | _similar_sizes("smallest", "largest", percent)))
+    postings = postings.join(common.select("shingle"), "shingle").dropDuplicates(["shingle", "set_id"])
+    needed = prefixes.groupBy("set_id").agg(F.max("shared").alias("shared"))
+    postings = cut_lineage(postings.join(needed, "set_id"))
+    sets = cut_lineage(_sets_of(postings.select("set_id").distinct(), documents, words))
 
     links, groups = None, None
     for turn in range(_LEADER_ROUNDS):
