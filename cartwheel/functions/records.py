@@ -10,10 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after its leading comma: a complete quoted field that ends the
-# field, or else any text without a comma.
-_FIELD_PATTERN = r',( *"(?:[^"]|"")*" *(?=,|\z)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
-_DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+# field, or else any text without a comma.  The quoted part never gives back what it
+# took, so a field of any length needs no deep stack.
+_FIELD_PATTERN = r',( *"(?:[^"]|"")*+" *(?=,|\z)|[^,]*)'
+_QUOTED = r'^"(?:[^"]|"")*+"\z'
+_DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def csv_fields(record: Column) -> Column:

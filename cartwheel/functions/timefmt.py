@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_SECOND = 1_000
+# Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.
+DATE_DAYS = (-719_162, 2_932_896)
 
 # English weekday names, Monday first (ISO weekday 1 to 7).
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -20,8 +22,9 @@ def epoch_day(ms: Column) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond time."""
-    return F.date_from_unix_date(epoch_day(ms).cast("int"))
+    """UTC calendar date of an epoch-millisecond time; null outside the years 1 to 9999."""
+    day = epoch_day(ms)
+    return F.when(day.between(*DATE_DAYS), F.date_from_unix_date(day.try_cast("int")))
 
 
 def iso_weekday(ms: Column) -> Column:

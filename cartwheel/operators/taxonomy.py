@@ -126,8 +126,13 @@ def tree_problems(tree: DataFrame) -> DataFrame:
     """(categoryid, problem) for every reason the forest fails to resolve:
     conflicting_parent, missing_parent and cycle.  Empty for a clean forest."""
     succ = cut_lineage(_successors(tree))
-    flagged = succ.where(F.col("stop").isin(CONFLICTING_PARENT, MISSING_PARENT)) \
-        .select("categoryid", F.col("stop").alias("problem"))
+    conflicting = succ.where(F.col("stop") == F.lit(CONFLICTING_PARENT))
+    # Each of a category's parents counts, so one with several may also miss some.
+    edges = distinct_edges(tree).where(F.col("parentid").isNotNull())
+    known = tree.select(F.col("categoryid").alias("parentid")).distinct()
+    missing = edges.join(known, "parentid", "left_anti")
+    flagged = conflicting.select("categoryid", F.lit(CONFLICTING_PARENT).alias("problem")).unionByName(
+        missing.select("categoryid", F.lit(MISSING_PARENT).alias("problem")).distinct())
     walk = _walk_up(succ)
     # After at least as many steps as there are categories, a walk that never
     # stopped stands on a loop, and every loop member is reached this way.

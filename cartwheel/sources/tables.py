@@ -49,11 +49,11 @@ def read_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_event_feed(spark: SparkSession, source_dir: str, pattern: str = "event_feed*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed as a stream: every Parquet file of ``source_dir`` whose name
-    matches ``pattern``, picked up as it appears."""
-    reader = spark.readStream.schema(schemas.EVENT_FEED).option("pathGlobFilter", pattern)
+    matches ``pattern``, or that lies in a folder of such a name, picked up as it appears."""
+    reader = spark.readStream.schema(schemas.EVENT_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir.rstrip("/"))
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def stream_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,

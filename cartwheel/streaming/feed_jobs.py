@@ -1,10 +1,10 @@
 """Landing and running counts over the raw event feed.
 
 All three jobs deduplicate feed positions in the stream: a replayed record
-(same partition and offset, same arrival time) is dropped, while the same
-record sent again at another offset counts again.  The deduplication state is
-bounded by a watermark on the arrival time, not on the event time, so records
-whose event time is old are still kept.
+(same partition and offset) is dropped, however late the replay, while the same
+record sent again at another offset counts again.  No watermark limits this, since it
+would also drop new records that arrive late.  The state holds every position seen;
+for long-lived streams choose the RocksDB state store, which keeps it on disk.
 
 Sinks are written with ``foreachBatch`` into one folder per micro-batch id.
 A batch replayed after a failure rewrites its own folder, and the stream's
@@ -17,17 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from cartwheel import schemas
 from cartwheel.functions.timefmt import utc_date
 from cartwheel.operators import feed as feed_ops
 from cartwheel.operators.activity import type_counts
 
-DEFAULT_DEDUP_DELAY = "1 day"
 
-
-def _dedup(stream: DataFrame, delay: str) -> DataFrame:
-    return (stream.withWatermark("arrived_at", delay)
-            .dropDuplicatesWithinWatermark(feed_ops.POSITION))
+def _dedup(stream: DataFrame) -> DataFrame:
+    return stream.dropDuplicates(feed_ops.POSITION)
 
 
 def _start(df: DataFrame, write_batch, checkpoint_dir: str, mode: str,
@@ -42,7 +41,7 @@ def _start(df: DataFrame, write_batch, checkpoint_dir: str, mode: str,
 
 
 def land_event_feed(stream: DataFrame, events_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                    dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True,
+                    available_now: bool = True,
                     processing_time: str | None = None) -> StreamingQuery:
     """Append valid records, typed and with their feed position, to the events
     table and invalid ones, with position and reason, to the quarantine table.
@@ -64,12 +63,12 @@ def land_event_feed(stream: DataFrame, events_dir: str, quarantine_dir: str, che
         finally:
             parsed.unpersist()
 
-    return _start(_dedup(stream, dedup_delay), write_batch, checkpoint_dir, "append",
+    return _start(_dedup(stream), write_batch, checkpoint_dir, "append",
                   available_now, processing_time)
 
 
-def _valid_stream(stream: DataFrame, delay: str) -> DataFrame:
-    return feed_ops.valid_events(feed_ops.parse_records(_dedup(stream, delay)))
+def _valid_stream(stream: DataFrame) -> DataFrame:
+    return feed_ops.valid_events(feed_ops.parse_records(_dedup(stream)))
 
 
 def _write_updates(out_dir: str):
@@ -79,22 +78,22 @@ def _write_updates(out_dir: str):
 
 
 def run_action_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                      dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True,
+                    available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Running totals of valid records by exact event type; each micro-batch
     writes the updated totals, the state lives in the checkpoint."""
-    counts = _valid_stream(stream, dedup_delay).agg(
+    counts = _valid_stream(stream).agg(
         F.count(F.lit(1)).alias("total_actions"), *type_counts())
     return _start(counts, _write_updates(out_dir), checkpoint_dir, "update",
                   available_now, processing_time)
 
 
 def run_visitor_funnel(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                       dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True,
+                    available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
     """Running per-visitor counts; each micro-batch writes only the visitors
     it changed, and the state lives in the checkpoint."""
-    counts = _valid_stream(stream, dedup_delay).groupBy("visitorid").agg(
+    counts = _valid_stream(stream).groupBy("visitorid").agg(
         F.count(F.lit(1)).alias("total"), *type_counts())
     return _start(counts, _write_updates(out_dir), checkpoint_dir, "update",
                   available_now, processing_time)
@@ -103,7 +102,9 @@ def run_visitor_funnel(stream: DataFrame, out_dir: str, checkpoint_dir: str,
 def read_landed_events(spark: SparkSession, events_dir: str, with_date: bool = False) -> DataFrame:
     """The landed events; ``with_date`` keeps the ``event_date`` partition column
     for pruned reads."""
-    landed = spark.read.parquet(events_dir).drop("batch")
+    schema = StructType([*(f for f in schemas.EVENT_FEED if f.name in feed_ops.POSITION), *schemas.EVENTS,
+                         StructField("event_date", DateType()), StructField("batch", LongType())])
+    landed = spark.read.schema(schema).parquet(events_dir).drop("batch")
     return landed if with_date else landed.drop("event_date")
 
 

@@ -136,3 +136,36 @@ def test_landed_events_prune_by_date(spark, scratch):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "event_date" not in feed_jobs.read_landed_events(spark, f"{out}/events").columns
+
+
+def test_late_and_replayed_records_count_once(spark, scratch):
+    # made-up records; the second file arrives with a record from three days before
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    args = (f"{out}/events", f"{out}/quarantine", f"{out}/checkpoint")
+    feed(spark, [(0, 400_000, "1704067200000,10,view,5,")]).write.parquet(f"{source}/event_feed.parquet")
+    feed_jobs.land_event_feed(stream_event_feed(spark, source), *args).awaitTermination()
+    late = [(0, 100_000, "1704067200001,11,view,6,"), (0, 400_000, "1704067200000,10,view,5,")]
+    feed(spark, late).write.mode("append").parquet(f"{source}/event_feed.parquet")
+    feed_jobs.land_event_feed(stream_event_feed(spark, source), *args).awaitTermination()
+    landed = feed_jobs.read_landed_events(spark, f"{out}/events")
+    assert sorted(r.feed_offset for r in landed.collect()) == [100_000, 400_000]
+
+
+def test_every_valid_record_lands(spark, scratch):
+    # made-up records: a very long quoted field, both ends of 64 bits, an id with a line break
+    rows = [(0, 0, '1704067200000,10,"' + "a" * 200_000 + '",5,'), (0, 1, "9223372036854775807,11,view,6,"),
+            (0, 2, "-9223372036854775808,11,view,6,"), (0, 3, "1704067200000,12\n,view,6,")]
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    feed(spark, rows).write.parquet(f"{source}/event_feed.parquet")
+    feed_jobs.land_event_feed(stream_event_feed(spark, source), f"{out}/events", f"{out}/quarantine",
+                              f"{out}/checkpoint").awaitTermination()
+    landed = feed_jobs.read_landed_events(spark, f"{out}/events", with_date=True)
+    assert {r.feed_offset: r.event_date is None for r in landed.collect()} == {0: False, 1: True, 2: True}
+
+
+def test_feed_without_valid_records_lands_nothing(spark, scratch):
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    feed(spark, [(0, 0, "not a record")]).write.parquet(f"{source}/event_feed.parquet")
+    feed_jobs.land_event_feed(stream_event_feed(spark, source), f"{out}/events", f"{out}/quarantine",
+                              f"{out}/checkpoint").awaitTermination()
+    assert feed_jobs.read_landed_events(spark, f"{out}/events").count() == 0

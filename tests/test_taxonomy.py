@@ -75,3 +75,9 @@ def test_failed_resolution_writes_nothing(spark, scratch):
     with pytest.raises(ops.CategoryTreeError):
         jobs.export_root_ancestors(fx.tree(spark, [(1, None), (6, 99)]), out)
     assert not os.path.exists(out)
+
+
+def test_category_may_have_several_problems(spark):
+    rows = spark.createDataFrame([(1, None), (2, 1), (2, 999)], "categoryid long, parentid long")
+    found = {tuple(r) for r in ops.tree_problems(rows).collect()}
+    assert found == {(2, "conflicting_parent"), (2, "missing_parent")}
