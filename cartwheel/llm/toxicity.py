@@ -22,7 +22,7 @@ NGRAM_SIZES = range(3, 8)
 N_BUCKETS = 1 << 17
 N_DIMENSIONS = 8
 #: Labelled texts of each kind that training takes at most.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 3000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 2000
 _SLICE = 1 << 20
 
 # Letters in lower case, digits and non-ASCII bytes make up words; the rest is an edge.
@@ -94,18 +94,19 @@ def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for text in texts:
         data = b"\0" + text.encode("utf-8", "replace") + b"\0"
         found, counts = np.unique(np.concatenate([b for _, b in _ngrams(data, len(data))]), return_counts=True)
-        ids.append(found.astype(np.int64))
-        shares.append(counts / max(1, counts.sum()))
+        ids.append(found.astype(np.int32))
+        shares.append((counts / max(1, counts.sum())).astype(np.float32))
         bounds.append(bounds[-1] + len(found))
     return np.concatenate(ids), np.concatenate(shares), np.array(bounds)
 
 
-def train(texts: list[str], toxic: np.ndarray, epochs: int = 15, batch: int = 128,
+def train(texts: list[str], toxic: np.ndarray, steps: int = 400, batch: int = 128,
           min_texts: int = 3, seed: int = 7) -> SubwordClassifier:
     """Fit embeddings and softmax together with AdaGrad on the logistic loss.
 
     Toxic words are few even in toxic texts, so a mean over n-grams is a small
     number; inputs are scaled up by a constant, which the result takes back in.
+    Few texts are read more often, for about as many ``steps``.
     N-grams of fewer than ``min_texts`` texts get no embedding: they could only
     memorise single texts.  With texts of one kind or none, every score is that
     kind's (none: clean).
@@ -118,14 +119,19 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 15, batch: int = 12
     ids, shares, bounds = _bags(texts)
     texts_with = np.bincount(ids, minlength=N_BUCKETS)
     kept = texts_with[ids] >= min_texts
-    bounds = np.concatenate(([0], np.cumsum(kept)))[bounds]
-    names, ids = np.unique(ids[kept], return_inverse=True)
+    bounds = np.concatenate(([0], np.cumsum(kept, dtype=np.int32)))[bounds]
+    names = np.flatnonzero(texts_with >= min_texts)
+    place = np.zeros(N_BUCKETS, np.int32)
+    place[names] = np.arange(len(names))
+    ids = place[ids[kept]]
     scale = 100.0
-    shares = (shares[kept] * scale).astype(np.float32)
+    shares = shares[kept] * np.float32(scale)
+    del kept
     embed = random.normal(0, 0.01, (len(names), N_DIMENSIONS)).astype(np.float32)
     weights, bias = random.normal(0, 0.5, N_DIMENSIONS).astype(np.float32), 0.0
     embed_seen, weights_seen, bias_seen = np.full(len(names), 1e-6), np.full(N_DIMENSIONS, 1e-6), 1e-6
     rows_with_words = np.flatnonzero(np.diff(bounds))
+    epochs = -(-steps // max(1, -(-len(rows_with_words) // batch)))
     for epoch in range(epochs):
         order, step = random.permutation(rows_with_words), 0.2 * (1 - epoch / epochs)
         for rows in np.array_split(order, max(1, -(-len(order) // batch))) if len(order) else []:
@@ -141,7 +147,9 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 15, batch: int = 12
             embed_seen += pull ** 2
             weights_seen += by_weights ** 2
             bias_seen += error.sum() ** 2
-            embed -= np.outer(step * pull / np.sqrt(embed_seen), weights).astype(np.float32)
+            # Halfway to one common step, so that n-grams that point one way every time lead.
+            pace = np.sqrt(embed_seen * embed_seen.max())
+            embed -= np.outer(step * 3 * pull / np.sqrt(pace), weights).astype(np.float32)
             weights -= (step * by_weights / np.sqrt(weights_seen)).astype(np.float32)
             bias -= step * error.sum() / np.sqrt(bias_seen)
     gram_logits = np.zeros(N_BUCKETS, np.float32)
@@ -154,12 +162,18 @@ def is_held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def _train_on_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = [(text, toxic) for batch in batches for text, toxic in zip(batch.text, batch.toxic)]
+    model = train([text for text, _ in rows], np.array([toxic for _, toxic in rows]))
+    yield pd.DataFrame({"gram_logits": [model.gram_logits.tobytes()], "bias": [model.bias]})
+
+
 def fit(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
     """Train on a bounded sample of the labelled documents that are not held out.
 
     ``documents`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null:
     unlabelled).  The sample holds the texts of each kind whose hashed ids come
-    first, so reruns train the same model.  Null texts and labels without a
+    first, so reruns train the same model.  One task trains on it.  Null texts and labels without a
     document are left out.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out("doc_id")).select("doc_id", "toxic").distinct()
@@ -168,8 +182,9 @@ def fit(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
         some = usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         sample = some if sample is None else sample.unionByName(some)
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
-    rows = sorted(texts.join(F.broadcast(sample), "doc_id").collect())
-    return train([r.text for r in rows], np.array([r.toxic for r in rows]))
+    rows = texts.join(F.broadcast(sample), "doc_id").repartition(1).sortWithinPartitions("doc_id", "toxic")
+    trained = rows.mapInPandas(_train_on_rows, "gram_logits binary, bias double").first()
+    return SubwordClassifier(np.frombuffer(trained.gram_logits, np.float32), trained.bias)
 
 
 def toxicity_score(model: SubwordClassifier, text: Column | str) -> Column:
