@@ -33,6 +33,8 @@ _FLAGS = 1 << 20
 _MAX_SHARED = 8
 #: Reading one more indexed shingle against verifying one candidate pair.
 _VERIFY_COST = 20.0
+#: Documents that share a rare shingle by chance.
+_CHANCE = 2.0
 _LEADER_ROUNDS = 2
 
 
@@ -63,7 +65,7 @@ def _prefix(hashes: np.ndarray, counters: np.ndarray, usual: float, percent: int
     order = np.argsort(frequency, kind="stable")[:shortest + _MAX_SHARED - 1]
     others = np.cumsum(np.maximum(frequency[order] - usual, 0))[shortest - 1:]
     shared = np.arange(1, len(others) + 1)
-    best = int(np.argmin(others + _VERIFY_COST * others / shared + shared))
+    best = int(np.argmin(others + _VERIFY_COST * (others + _CHANCE) / shared + shared))
     return best + 1, hashes[order[:shortest + best]]
 
 
@@ -154,16 +156,17 @@ def _with_group(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
 def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (src, dst) between sets that join all sets which similarity connects."""
     prefixes = index.where("prefix IS NOT NULL")
-    postings = prefixes.select("set_id", F.col("n_shingles").cast("int").alias("n_shingles"),
+    postings = prefixes.select("set_id", F.col("n_shingles").cast("int").alias("n_shingles"), "shared",
                                F.explode("prefix").alias("shingle")).repartition("shingle")
     # A shingle counts where two sets have it that are alike in size.
     common = postings.groupBy("shingle").agg(
-        F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("n"),
+        F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("n"), F.min("shared").alias("least"),
         F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
     common = common.where((F.col("a") != F.col("b")) & ((F.col("n") > 2) | _similar_sizes("smallest", "largest", percent)))
-    postings = postings.join(common.select("shingle"), "shingle").dropDuplicates(["shingle", "set_id"])
-    needed = prefixes.groupBy("set_id").agg(F.max("shared").alias("shared"))
-    postings = cut_lineage(postings.join(needed, "set_id"))
+    postings = cut_lineage(postings.join(common.select("shingle", "least"), "shingle").dropDuplicates(["shingle", "set_id"]))
+    # A set counts if it shares as many shingles as the least demanding of those it meets asks for.
+    wanted = postings.groupBy("set_id").agg(F.count("*").alias("n"), F.min("least").alias("least"))
+    postings = cut_lineage(postings.drop("least").join(wanted.where("n >= least").select("set_id"), "set_id"))
     sets = cut_lineage(_sets_of(postings.select("set_id").distinct(), documents, words))
 
     links, groups = None, None
