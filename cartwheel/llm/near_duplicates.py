@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,14 +121,17 @@ def _sets_of(wanted: DataFrame, documents: DataFrame, words: int) -> DataFrame:
     """(set_id, shingles) of the wanted sets.
 
     Texts are read again rather than shuffled.  A fixed number of flags tells which of
-    them may be wanted; a join drops those that only share a flag.
+    them may be wanted; a join drops those that only share a flag.  The sets stay dealt
+    out by ``set_id``, so joins with them needn't move them again.
     """
     flags = np.zeros(_FLAGS, bool)
     for row in wanted.select(F.pmod("set_id", F.lit(_FLAGS)).alias("flag")).distinct().toLocalIterator():
         flags[row.flag] = True
     sets = documents.select("text").mapInArrow(
         partial(_shingle_sets, words=words, flags=flags), "set_id long, shingles array<long>")
-    return sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = sets.repartition(partitions, "set_id").dropDuplicates(["set_id"])
+    return sets.join(wanted.repartition(partitions, "set_id"), "set_id", "left_semi")
 
 
 def _similar_sizes(a: str, b: str, percent: int) -> Column:
@@ -167,7 +171,8 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
     # A set counts if it shares as many shingles as the least demanding of those it meets asks for.
     wanted = postings.groupBy("set_id").agg(F.count("*").alias("n"), F.min("least").alias("least"))
     postings = cut_lineage(postings.drop("least").join(wanted.where("n >= least").select("set_id"), "set_id"))
-    sets = cut_lineage(_sets_of(postings.select("set_id").distinct(), documents, words))
+    # A checkpoint would forget how the sets are dealt out; lost parts are made again from the texts.
+    sets = _sets_of(postings.select("set_id").distinct(), documents, words).persist(StorageLevel.DISK_ONLY)
 
     links, groups = None, None
     for turn in range(_LEADER_ROUNDS):
@@ -193,7 +198,9 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
         & _similar_sizes("n_shingles_a", "n_shingles_b", percent))
     pairs = pairs.groupBy(F.col("set_id_a").alias("src"), F.col("set_id_b").alias("dst")).agg(
         F.count("*").alias("n"), F.min(F.least("shared_a", "shared_b")).alias("needed"))
-    return links.unionByName(_verified(pairs.where("n >= needed").select("src", "dst"), sets, percent))
+    found = cut_lineage(_verified(pairs.where("n >= needed").select("src", "dst"), sets, percent))
+    sets.unpersist()
+    return links.unionByName(found)
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
