@@ -11,9 +11,9 @@ into one task.  Here time is cut into fixed buckets instead:
 2. probes meet the candidates of their own (key, bucket) plus the carried
    ones, with a time condition, and keep the latest.
 
-Every fan-out is bounded by the candidates of one key in one bucket, or by the
-number of buckets, never by a whole history; the result is exact for any
-bucket width.
+A probe meets only the candidates of its own bucket and one carried row per
+group, never a whole history, and carried rows are made only for buckets that
+have probes.  The result is exact for any bucket width.
 """
 
 from __future__ import annotations
@@ -44,20 +44,25 @@ def latest_at_or_before(probes: DataFrame, candidates: DataFrame, keys: Sequence
     keys, groups = list(keys), list(groups)
     width = F.lit(bucket_ms)
 
-    probe = cut_lineage(probes.select(*keys, F.col(probe_time).alias("_t")).distinct()
+    probe = cut_lineage(probes.select(*keys, F.col(probe_time).alias("_t")).where("_t IS NOT NULL").distinct()
                         .withColumn("_b", F.floor(F.col("_t") / width)))
-    cand = cut_lineage(candidates.select(*keys, *groups, F.col(candidate_time).alias("_c"))
-                       .withColumn("_b", F.floor(F.col("_c") / width)))
+    cand = cut_lineage(candidates.select(*keys, *groups, F.col(candidate_time).alias("_c")).where("_c IS NOT NULL")
+                       .distinct().withColumn("_b", F.floor(F.col("_c") / width)))
 
-    # each bucket's last candidate, valid until the next bucket with candidates;
-    # a (key, group) has at most one row per bucket, so the window is small
+    # The probe buckets of a key are numbered.  A bucket's last candidate holds
+    # from the first one after it up to that of the next candidate bucket, so it
+    # is written out for just those numbers.
     last = cand.groupBy(*keys, *groups, "_b").agg(F.max("_c").alias("_c"))
-    last = last.withColumn("_next", F.lead("_b").over(Window.partitionBy(*keys, *groups).orderBy("_b")))
-    probe_buckets = probe.select(*keys, F.col("_b").alias("_pb")).distinct()
-    carried = (probe_buckets.join(last, keys)
-               .where((F.col("_b") < F.col("_pb"))
-                      & (F.col("_next").isNull() | (F.col("_pb") <= F.col("_next"))))
-               .select(*keys, F.col("_pb").alias("_b"), *groups, "_c"))
+    probe_buckets = probe.select(*keys, "_b").distinct()
+    of_key = Window.partitionBy(*keys)
+    is_probe = F.col("_c").isNull()
+    placed = last.unionByName(probe_buckets, allowMissingColumns=True).withColumns({
+        "_passed": F.count_if(is_probe).over(of_key.orderBy("_b")), "_all": F.count_if(is_probe).over(of_key)})
+    until = F.lead("_passed").over(Window.partitionBy(*keys, *groups).orderBy("_b"))
+    valid = placed.where(~is_probe).withColumn("_until", F.coalesce(until, "_all")).where("_until > _passed")
+    numbered = probe_buckets.withColumn("_n", F.row_number().over(of_key.orderBy("_b")).cast("long"))
+    carried = (valid.select(*keys, *groups, "_c", F.explode(F.sequence(F.col("_passed") + 1, "_until")).alias("_n"))
+               .join(numbered, [*keys, "_n"]).select(*keys, "_b", *groups, "_c"))
 
     # a probe meets the candidates of its own bucket plus, per group, the last
     # one of an earlier bucket (always before it); the latest qualifying wins

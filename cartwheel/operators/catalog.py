@@ -13,6 +13,7 @@ from cartwheel.functions import records, timefmt
 from cartwheel.functions.timefmt import utc_date
 from cartwheel.operators import asof
 from cartwheel.operators.activity import type_counts
+from cartwheel.session import cut_lineage
 
 CATEGORY_PROPERTY = "categoryid"
 AVAILABLE_PROPERTY = "available"
@@ -101,7 +102,7 @@ def event_categories_asof(events: DataFrame, props: DataFrame, ancestors: DataFr
     # one candidate per (item, time): the smallest category recorded then
     cands = (category_candidates(props, ancestors).groupBy("itemid", "timestamp")
              .agg(F.min("categoryid").alias("categoryid")))
-    cands = cands.join(ancestors, "categoryid")
+    cands = cut_lineage(cands.join(ancestors, "categoryid"))
     latest = asof.latest_at_or_before(events, cands, keys=["itemid"], probe_time="timestamp",
                                       candidate_time="timestamp", inclusive=True, bucket_ms=bucket_ms)
     in_force = latest.join(

@@ -5,6 +5,7 @@ over and over, next to many ordinary visitors."""
 
 from __future__ import annotations
 
+import bisect
 import random
 
 import pandas as pd
@@ -75,6 +76,18 @@ def test_asof_under_skew(spark, skewed):
     assert not wrong
 
 
+def test_asof_with_many_changes_in_one_week(spark):
+    changes = [(fx.T + k * 7 * 60_000, 1 + k % 5) for k in range(500)]
+    times = [fx.T - 1 + i * 90_000 for i in range(3_000)]
+    ev = fx.events(spark, [(t, i, "view", 7, None) for i, t in enumerate(times)])
+    props = fx.properties(spark, [(t, 7, "categoryid", str(c)) for t, c in changes])
+    got = catalog.event_categories_asof(ev, props, taxonomy.category_root_ancestors(fx.tree(spark)))
+    found = {r.timestamp: r.categoryid for r in got.collect()}
+    starts = [t for t, _ in changes]
+    places = [bisect.bisect_right(starts, t) for t in times]
+    assert found == {t: changes[p - 1][1] if p else None for t, p in zip(times, places)}
+
+
 def test_sessions_split_a_busy_visitor_correctly(spark, skewed):
     from cartwheel.operators.sessions import visitor_sessions
     ev = fx.events(spark, skewed)
