@@ -83,15 +83,9 @@ def category_candidates(props: DataFrame, ancestors: DataFrame) -> DataFrame:
 
 def event_root_categories(events: DataFrame, props: DataFrame, ancestors: DataFrame) -> DataFrame:
     """Each event paired with every category row of its item, at any time, and
-    that category's root: (itemid, timestamp, ancestorid); repeats multiply.
-
-    The item's category rows are reduced to (itemid, ancestorid, copies) before
-    meeting the events, and the copies are expanded after the join."""
-    per_item = (category_candidates(props, ancestors)
-                .groupBy("itemid", "ancestorid").agg(F.count(F.lit(1)).alias("_copies")))
-    paired = events.select("itemid", "timestamp").join(per_item, "itemid")
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))
-    return paired.select("itemid", "timestamp", "ancestorid", copies.alias("_copy")).drop("_copy")
+    that category's root: (itemid, timestamp, ancestorid); repeats multiply."""
+    rows = category_candidates(props, ancestors).select("itemid", "ancestorid")
+    return events.select("itemid", "timestamp").join(rows, "itemid").select("itemid", "timestamp", "ancestorid")
 
 
 def event_categories_asof(events: DataFrame, props: DataFrame, ancestors: DataFrame,
