@@ -4,8 +4,11 @@ Vectors of one label are cut into overlapping shards around sampled pivots, each
 going to its nearest few.  Every shard builds a graph whose neighbour lists are pruned
 so that short ways lead everywhere, and a vector's lists from all its shards are joined.
 A greedy search from the shard's medoid then finds each vector's surroundings, and goes
-on through the graph for as long as it meets vectors within the wanted similarity.  All
-links are verified in double precision.
+on through the graph for as long as it meets vectors within the wanted similarity.
+
+The pruned lists lead to every vector of a group, but not along every link.  So the
+search only says which vectors belong together; links are then counted by comparing
+each group's vectors with each other, in double precision and block by block.
 
 Vectors of one direction count as one, so copies are never compared with each other.
 """
@@ -16,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
@@ -27,6 +30,8 @@ SHARD_ROWS = 800
 _PIVOTS, _OVERLAP = 32, 3
 _DEGREE, _BEAM, _CANDIDATES = 16, 12, 48
 _CHUNK_ROWS = 5000
+#: Groups are compared in blocks of about this many vectors; small groups share a task up to as many.
+_BLOCK_ROWS = 500
 #: Pivots at least this similar stand for the same crowd.
 _SAME_CROWD = 0.85
 
@@ -217,6 +222,39 @@ def similar_vectors(points: DataFrame, threshold: float) -> DataFrame:
         partial(_links, threshold=threshold), "src long, dst long").distinct()
 
 
+def _paired_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Each row once for every block of its group, with the pair of blocks (low, high) to compare."""
+    rows = rows.withColumn("blocks", blocks.cast("long"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+
+
+def _count_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """How many vectors of the other block, or of the only one, each vector links with in its group."""
+    found = []
+    for _, group in rows.groupby("component"):
+        units, block = np.stack(group.unit), group.block.to_numpy()
+        linked = units @ units.T >= threshold
+        np.fill_diagonal(linked, False)
+        if group.low.iloc[0] != group.high.iloc[0]:
+            linked &= block[:, None] != block
+        found.append(pd.DataFrame({"vec_id": group.vec_id, "others": linked @ group.copies.to_numpy()}))
+    return pd.concat(found)
+
+
+def links_in_groups(points: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """(vec_id, others): the number of vectors that each point of the groups (vec_id, component) links with."""
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
+    rows = points.select("vec_id", "unit", "copies").join(groups, "vec_id").join(sizes, "component")
+    tasks = 1 + groups.count() // _BLOCK_ROWS
+    task = F.when(F.col("n") > _BLOCK_ROWS, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(tasks)))
+    rows = _paired_blocks(rows.withColumn("task", task), F.ceil(F.col("n") / _BLOCK_ROWS)).drop("n")
+    counted = rows.groupBy("task", "low", "high").applyInPandas(
+        partial(_count_links, threshold=threshold), "vec_id long, others long")
+    return counted.groupBy("vec_id").agg(F.sum("others").alias("others"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every vector.
 
@@ -229,10 +267,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     points = cut_lineage(units.groupBy("label", "direction").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.min_by("unit", "vec_id").alias("unit")))
     links = cut_lineage(similar_vectors(points, threshold))
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    others = both.join(points.select(F.col("vec_id").alias("dst"), "copies"), "dst").groupBy(
-        F.col("src").alias("vec_id")).agg(F.sum("copies").alias("others"))
-    groups = connected_components(links).withColumnsRenamed({"node": "vec_id"})
+    groups = cut_lineage(connected_components(links).withColumnsRenamed({"node": "vec_id"}))
+    others = links_in_groups(points, groups, threshold)
     points = points.join(others, "vec_id", "left").join(groups, "vec_id", "left").select(
         "label", "direction", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"))

@@ -20,3 +20,19 @@ def test_links_equal_all_pairs(spark):
              for i in links}
     assert all(links[i] <= truth[i] for i in links) and sum(links.values()) >= 0.95 * sum(truth.values())
     assert vector_graph.audited_recall(vectors, found) >= 0.9
+
+
+def true_links(units):
+    return (units @ units.T >= 0.98).sum(axis=1) - 1
+
+
+def test_all_links_between_changed_copies_count(spark):
+    random = np.random.default_rng(2)
+    original = random.normal(size=64)
+    original /= np.linalg.norm(original)
+    copies = original + random.normal(size=(200, 64)) * 0.0163
+    rows = np.concatenate(([original], copies, random.normal(size=(500, 64))))
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vector_graph.near_duplicate_vectors(vectors).collect()}
+    expected = true_links(rows / np.linalg.norm(rows, axis=1, keepdims=True))
+    assert expected.sum() > 30_000 and found == dict(enumerate(expected))
