@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from cartwheel.session import cut_lineage
 from cartwheel.sources.tables import table_path
 
-#: Shorter lines are ordinary phrases, not copies; an edit in a shorter one changes its sense.
-MIN_WORDS, MIN_WORDS_NEAR = 5, 10
+#: An edit in a shorter line changes its sense, so those only repeat exactly.
+MIN_WORDS_NEAR = 10
 
 
 def _words(line: Column) -> Column:
@@ -111,12 +111,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, pos) of every line that repeats an earlier one, exactly or nearly.
 
     Lines are the newline-separated parts of ``text``, counted from 0; white space
-    between words does not matter.  Lines of fewer than ``MIN_WORDS`` words are
-    never repeats, and those of fewer than ``MIN_WORDS_NEAR`` only exact ones.  Null
-    texts have no lines.  ``doc_id`` must be unique.
+    between words does not matter.  Lines without a word are never repeats, and those
+    of fewer than ``MIN_WORDS_NEAR`` words only exact ones.  Null texts have no lines.
+    ``doc_id`` must be unique.
     """
     size = F.size("words")
-    lines = _lines(documents).where(size >= MIN_WORDS)
+    lines = _lines(documents).where(size > 0)
     lines = lines.select(
         F.xxhash64("words").alias("line_id"), F.struct("doc_id", "pos").alias("at"),
         F.when(size >= MIN_WORDS_NEAR, _half_keys(F.col("words"), size)).alias("halves"))

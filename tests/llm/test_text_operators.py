@@ -58,8 +58,8 @@ def test_large_group_of_near_copies_is_one_component(spark):
 
 def test_repeated_lines(spark, texts):
     rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
-    # 1 copies 0, 2 has one word changed, 10 repeats a line of 9, and 11 has it with one word more.
-    assert {(r.doc_id, r.pos) for r in rows} == {(1, 0), (2, 0), (10, 1), (11, 1)}
+    # 1 copies 0, 2 has one word changed, 7 copies 6, 10 repeats a line of 9, and 11 has it with one word more.
+    assert {(r.doc_id, r.pos) for r in rows} == {(1, 0), (2, 0), (7, 0), (10, 1), (11, 1)}
     kept = line_dedup.without_repeated_lines(documents(spark, texts))
     assert kept.columns == documents(spark, texts).columns
     by_id = {r.doc_id: r for r in kept.collect()}
@@ -67,6 +67,12 @@ def test_repeated_lines(spark, texts):
     assert by_id[10].text == texts[10].split("\n")[0] and by_id[10].n_chars == len(by_id[10].text)
 
 
+def test_copy_of_short_lines_leaves_nothing(spark):
+    poem = "one\n\ntwo words\nand then four words"
+    rows = line_dedup.without_repeated_lines(documents(spark, [poem, poem, "one\nnew"])).collect()
+    assert {r.doc_id: r.text.split() for r in rows} == {0: poem.split(), 1: [], 2: ["new"]}
+
+
 def test_mixture_meets_its_targets(spark):
     texts = [made_up_text(i, 5 + 37 * i % 90) for i in range(60)] + [None, ""]
     rows = source_mixing.mixed_documents(documents(spark, texts, lambda i: None if i % 4 == 3 else f"s{i % 4}")).collect()
