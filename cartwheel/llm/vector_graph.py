@@ -5,10 +5,13 @@ going to its nearest few.  Every shard builds a graph whose neighbour lists are
 so that short ways lead everywhere, and a vector's lists from all its shards are joined.
 A greedy search from the shard's medoid then finds each vector's surroundings, and goes
 on through the graph for as long as it meets vectors within the wanted similarity.
+A crowd of similar vectors that no pivots part is cut into blocks instead, and every
+block is compared with every other in a task of its own.
 
-The pruned lists lead to every vector of a group, but not along every link.  So the
-search only says which vectors belong together; links are then counted by comparing
-each group's vectors with each other, in double precision and block by block.
+The pruned lists lead to every vector of a group, but not along every link.  So both
+only say which vectors belong together, in a few links for each; all links are then
+counted by comparing each group's vectors with each other, in double precision and
+block by block.
 
 Vectors of one direction count as one, so copies are never compared with each other.
 """
@@ -64,11 +67,11 @@ def _nearest_pivots(points: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
 
 
 def shards(points: DataFrame) -> DataFrame:
-    """(shard, vec_id): overlapping shards of about ``SHARD_ROWS`` vectors or fewer.
+    """(shard, vec_id, n): overlapping shards of ``n`` vectors, ``SHARD_ROWS`` or fewer but for crowds.
 
     A shard that is too large is cut around about ``_PIVOTS`` of its own vectors, as
     often as needed.  Pivots keep apart from each other, so a crowd of similar vectors
-    stays in one shard, where all its links can be found, however many they are.
+    stays in one shard of any size, which has to be compared in blocks.
     """
     members = points.select(F.xxhash64("label").alias("shard"), "vec_id", F.lit(None).cast("long").alias("before"))
     done = None
@@ -76,7 +79,7 @@ def shards(points: DataFrame) -> DataFrame:
         sizes = members.groupBy("shard").agg(F.count("*").alias("n"))
         sized = cut_lineage(members.join(sizes, "shard"))
         is_done = (F.col("n") <= SHARD_ROWS) | (F.coalesce(F.col("n") / F.col("before"), F.lit(0.0)) > 0.8)
-        small = sized.where(is_done).select("shard", "vec_id")
+        small = sized.where(is_done).select("shard", "vec_id", "n")
         done = small if done is None else done.unionByName(small)
         large = sized.where(~is_done)
         if large.isEmpty():
@@ -184,8 +187,24 @@ def _build(points: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids, "neighbours": [ids[g[g >= 0]] for g in graph]})
 
 
+def _few_links(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+    """Links (src, dst) enough to join all vectors that the symmetric matrix joins."""
+    left, pairs = np.ones(len(ids), bool), [np.zeros((2, 0), np.int64)]
+    for root in range(len(ids)):
+        waiting = [root] if left[root] else []
+        left[root] = False
+        while waiting:
+            node = waiting.pop()
+            new = np.flatnonzero(linked[node] & left)
+            left[new] = False
+            waiting += new.tolist()
+            pairs.append(np.stack((np.full(len(new), node), new)))
+    source, target = np.concatenate(pairs, axis=1)
+    return pd.DataFrame({"src": ids[source], "dst": ids[target]})
+
+
 def _links(points: pd.DataFrame, lists: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Verified links (src < dst) that searches in one shard's part of the joined graph find."""
+    """Verified links that join what searches in one shard's part of the joined graph find."""
     if points.empty:
         return pd.DataFrame({"src": [], "dst": []})
     points = points.sort_values("vec_id", ignore_index=True)
@@ -201,25 +220,18 @@ def _links(points: pd.DataFrame, lists: pd.DataFrame, threshold: float) -> pd.Da
     graph = np.full((len(ids), int(rank.max(initial=0)) + 1), -1)
     graph[source, rank] = place
     x = exact.astype(np.float32)
-    pairs = [np.zeros((2, 0), np.int64)]
+    linked = np.zeros((len(x), len(x)), bool)
     for queries in _query_chunks(len(x)):
         a, b = np.nonzero(_search(x, queries, graph, _medoid(x), threshold - 1e-4) >= threshold - 1e-4)
         a = queries[a]
-        linked = (a != b) & (np.einsum("nd,nd->n", exact[a], exact[b]) >= threshold)
-        pairs.append(np.stack((np.minimum(a, b), np.maximum(a, b)))[:, linked])
-    a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-    return pd.DataFrame({"src": ids[a], "dst": ids[b]})
+        linked[a, b] = np.einsum("nd,nd->n", exact[a], exact[b]) >= threshold
+    return _few_links(ids, linked | linked.T)
 
 
-def similar_vectors(points: DataFrame, threshold: float) -> DataFrame:
-    """Links (src < dst) between the points (vec_id, label, unit)."""
-    members = cut_lineage(shards(points))
-    placed = members.join(points.select("vec_id", "unit"), "vec_id")
-    built = placed.groupBy("shard").applyInPandas(_build, "vec_id long, neighbours array<long>")
-    joined = built.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    lists = members.join(joined, "vec_id").toDF("vec_id", "shard", "neighbours")
-    return placed.groupBy("shard").cogroup(lists.groupBy("shard")).applyInPandas(
-        partial(_links, threshold=threshold), "src long, dst long").distinct()
+def _links_of_blocks(points: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links that join all similar vectors of a pair of blocks."""
+    units = np.stack(points.unit)
+    return _few_links(points.vec_id.to_numpy(), units @ units.T >= threshold)
 
 
 def _paired_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
@@ -230,6 +242,22 @@ def _paired_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
     return rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
 
 
+def similar_vectors(points: DataFrame, threshold: float) -> DataFrame:
+    """Links (src, dst) between the points (vec_id, label, unit): enough to join each group, fewer than all."""
+    members = cut_lineage(shards(points))
+    placed = members.join(points.select("vec_id", "unit"), "vec_id")
+    crowds = _paired_blocks(placed.where(F.col("n") > SHARD_ROWS), F.ceil(F.col("n") / _BLOCK_ROWS))
+    in_crowds = crowds.groupBy("shard", "low", "high").applyInPandas(
+        partial(_links_of_blocks, threshold=threshold), "src long, dst long")
+    members, placed = (rows.where(F.col("n") <= SHARD_ROWS).drop("n") for rows in (members, placed))
+    built = placed.groupBy("shard").applyInPandas(_build, "vec_id long, neighbours array<long>")
+    joined = built.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    lists = members.join(joined, "vec_id").toDF("vec_id", "shard", "neighbours")
+    in_shards = placed.groupBy("shard").cogroup(lists.groupBy("shard")).applyInPandas(
+        partial(_links, threshold=threshold), "src long, dst long")
+    return in_shards.unionByName(in_crowds).distinct()
+
+
 def _count_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """How many vectors of the other block, or of the only one, each vector links with in its group."""
     found = []

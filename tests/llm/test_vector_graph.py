@@ -36,3 +36,13 @@ def test_all_links_between_changed_copies_count(spark):
     found = {r.vec_id: r.n_links for r in vector_graph.near_duplicate_vectors(vectors).collect()}
     expected = true_links(rows / np.linalg.norm(rows, axis=1, keepdims=True))
     assert expected.sum() > 30_000 and found == dict(enumerate(expected))
+
+
+def test_crowd_is_joined_by_few_links(spark):
+    random = np.random.default_rng(3)
+    crowd = np.ones(16) + random.normal(size=(1500, 16)) * 0.1
+    units = crowd / np.linalg.norm(crowd, axis=1, keepdims=True)
+    points = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(units)], "vec_id long, label int, unit array<double>")
+    links = vector_graph.similar_vectors(points, 0.98).collect()
+    assert true_links(units).sum() > 500_000 and len(links) < 10 * len(units)
+    assert {i for link in links for i in link} == set(range(len(units)))
