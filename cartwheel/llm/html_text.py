@@ -27,15 +27,20 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("script style textarea title noscript iframe template svg math xmp".split())
 #: Elements that never hold an article's text.
 _NOT_TEXT = _RAW | frozenset("head nav header footer aside form button select option menu dialog object canvas audio video label".split())
+#: Of these, a form may enclose the whole page.
+_NEVER_TEXT = _NOT_TEXT - {"form"}
 _BLOCKS = frozenset("""address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
  hr html li main ol p pre section summary table tbody td tfoot th thead tr ul caption center""".split())
 #: A start tag of the first kind ends an open element of the second kind.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Words in class, id or role that name parts around an article.
-_AROUND = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side-?bar|footer|
- site-?header|cookie\w*|consent|notice|newsletter|subscribe|comments?|comment-?list|disqus\w*|respond|reply|replies|
- share|sharing|social|related|recommend\w*|popup|modal|login|search|pagination|pager|toolbar|widget|
- complementary|contentinfo|navigation|alert|dialog)(?=$|[\s_-])""", re.I | re.X)
+#: Whole names in class, id or role of parts around an article.
+_AROUND = re.compile(r"""ads?|advert\w*|sponsor(?:s|ed)?|promo(?:s|tions?)?|banner|nav|navbar|navigation|menu|breadcrumbs?|side-?bar|
+ footer|cookies?|consent|notice|newsletter|subscribe|comments?|disqus_thread|respond|reply|replies|share|sharing|social|
+ related|recommend(?:ed|ations?)|popup|modal|login|search|pagination|pager|toolbar|widget|complementary|contentinfo|alert|dialog|
+ (?:site|page|main|top|primary|secondary)[_-](?:header|footer|nav|navigation|menu|sidebar)|
+ (?:ads?|cookies?|consent|newsletter|comments?|share|sharing|social|related|recommended|login|search|sidebar|widget|nav|menu)[_-](?:
+ area|banner|bar|box|buttons?|consent|container|form|icons?|links?|list|notice|popup|posts?|section|slot|stories|unit|wrapper)
+ """, re.I | re.X)
 
 
 @dataclass(slots=True)
@@ -45,6 +50,7 @@ class _Node:
     parent: "_Node | None" = None
     parts: list = field(default_factory=list)
     chars: int = 0
+    plain: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
@@ -60,7 +66,7 @@ def _is_hidden(tag: str, attributes: str) -> bool:
         return False
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role") and _AROUND.search(value) or name == "hidden" \
+        if name in ("class", "id", "role") and any(map(_AROUND.fullmatch, value.split())) or name == "hidden" \
                 or name == "aria-hidden" and value.lower() == "true" \
                 or name == "style" and "display:none" in value.replace(" ", "").lower():
             return True
@@ -105,6 +111,25 @@ def parse(page: str) -> _Node:
     return root
 
 
+def _show_main_parts(root: _Node) -> None:
+    """Take back in what holds most of the page's plain text, a main element or the longest article.
+
+    Names can mislead: a wrapper of the whole page may be named for its menu's state.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes += [p for p in node.parts if isinstance(p, _Node)]
+    for node in reversed(nodes):
+        if node.tag != "a":
+            node.plain = sum(p.plain if isinstance(p, _Node) else len(p.strip()) for p in node.parts)
+    articles = [n for n in nodes if n.tag == "article"]
+    for part in [n for n in nodes if n.tag == "main"] + sorted(articles, key=lambda n: n.plain)[-1:]:
+        for node in _ancestors(part):
+            node.hidden = node.hidden and (node.tag in _NEVER_TEXT or not part.plain)
+    for node in nodes:
+        node.hidden = node.hidden and (node.tag in _NEVER_TEXT or 2 * node.plain <= root.plain)
+
+
 def _nodes(root: _Node) -> list[_Node]:
     """All elements outside hidden ones, parents first."""
     found = [root]
@@ -187,6 +212,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
+    _show_main_parts(root)
     nodes = _nodes(root)
     _measure(nodes)
     return "\n".join(_blocks(_article(nodes)))
