@@ -142,7 +142,12 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     ``size`` counts its words, ``taken`` the words the mixture takes from it, repeats
     included: none of an empty or null text, at most three times its size of others.
     """
-    sized = cut_lineage(documents.select("doc_id", "source", count_words("text").alias("size")))
+    return mixed_sizes(documents.select("doc_id", "source", count_words("text").alias("size")))
+
+
+def mixed_sizes(sized: DataFrame) -> DataFrame:
+    """The same for documents given as (doc_id, source, size); ``doc_id`` may have any type but must be unique."""
+    sized = cut_lineage(sized)
     targets = cut_lineage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     taken = mixture(sized, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     of_source = targets.withColumnRenamed("source", "s")

@@ -7,7 +7,7 @@ at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm import line_dedup, near_duplicates, piece_transducer, source_mixing, toxicity
@@ -37,9 +37,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     The mixture may end inside a document; that one counts as whole from half on.
     """
-    taken = source_mixing.mixed_documents(docs).where("taken > 0")
-    copies = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(copies.where("copies > 0"), "doc_id")
+    # Ids may be missing or occur twice, so rows go by their content too, and equal rows by number.
+    content = F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash"))
+    sized = docs.select(content.alias("content"), "source", source_mixing.count_words("text").alias("size"))
+    number = F.row_number().over(Window.partitionBy("content").orderBy("size"))
+    taken = source_mixing.mixed_sizes(sized.select(F.struct("content", number.alias("number")).alias("doc_id"), "source", "size"))
+    copies = taken.where("taken > 0").groupBy("doc_id.content").agg(
+        F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
+    # One of several equal rows stands for the copies of all.
+    rows = docs.select(content.alias("content"), F.struct("*").alias("row")).dropDuplicates(["content"])
+    rows = rows.join(copies.where("copies > 0"), "content")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cartwheel.llm import (html_text, language_model, licenses, line_dedup, near_duplicates, piece_transducer, quality,
@@ -156,6 +157,15 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<p> </p>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='site no-sidebar'", "div id=menu", "form action=x",
+                                     "div class='post comments-open'"])
+def test_main_text_inside_misleading_element(wrapper):
+    text = "An article of one sentence, long enough to hold most of the text."
+    parts = "".join(f"<div class='elementor-widget'><p>{text}</p></div>" for _ in range(3))
+    page = f"<body><{wrapper}><div class=sidebar><a href=x>Other pages</a></div><div>{parts}</div></{wrapper.split()[0]}></body>"
+    assert html_text.main_text(page) == "\n".join([text] * 3)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (near_duplicates.near_duplicate_groups, line_dedup.without_repeated_lines, source_mixing.mixed_documents,
@@ -163,6 +173,15 @@ def test_empty_table(spark):
         assert operator(none).count() == 0
 
 
+def test_mixing_keeps_rows_without_an_id_or_with_a_repeated_one(spark, scratch):
+    texts = documents(spark, [made_up_text(i, 50) for i in range(40)], lambda i: "only")
+    ids = texts.withColumn("doc_id", F.when(F.col("doc_id") < 10, F.lit(None)).when(F.col("doc_id") < 20, 7).otherwise(F.col("doc_id")))
+    docs = ids.unionByName(ids.where("doc_id = 39"))
+    rows = corpus_pipeline.mix_sources(spark, docs, scratch)
+    # A single source is taken whole, once.
+    assert sorted(r.text for r in rows.collect()) == sorted(r.text for r in docs.collect())
+
+
 def test_pipeline(spark, scratch):
     texts = [made_up_text(i, 80) for i in range(20)]
     documents(spark, [*texts, texts[0], None, ""]).write.parquet(f"{scratch}/documents.parquet")
