@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 from cartwheel.sources.tables import table_path
 
 _WORD = re.compile(r"[^\W_]+")
+#: A line that starts with a copyright statement, not with a sentence about copyright.
+_COPYRIGHT = re.compile(r"""\W*(?:©|\(c\)\s*(?:copyright|\d{4})|copyright\s*(?:©|\(c\)|[\[<{]|\d{4})|
+ (?-i:Copyright|COPYRIGHT)\s(?!\s*(?:holders?|owners?|notices?|laws?|licen[sc]e|and|or|on|in|interest|status|disclaimers?)\b))""", re.I | re.X)
+#: What a licence goes on with after the statement on the same line.
+_TERMS = re.compile(r"\b(?:permission is hereby granted|permission to use|redistribution and use|licensed under|released under)\b", re.I)
 
 #: Spellings that licence texts use for each other: (written, canonical).
 EQUIVALENT = (
@@ -85,8 +91,17 @@ _OPENINGS = ("Licensed under {}", "Released under {}", "Distributed under {}", "
 
 
 def known_licenses() -> dict[str, set[str]]:
-    """The whole texts above, and every opening with every name."""
+    """The whole texts above and in ``license_texts``, and every opening with every name.
+
+    Long licences are known with and without the advice that follows their terms.
+    """
     known = {name: set(texts) for name, texts in TEXTS.items()}
+    for file in resources.files("cartwheel.llm").joinpath("license_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        known.setdefault(name, set()).update((text, terms, terms + end))
+        if name.startswith("BSD"):
+            known[name].update(f"{title}\n{text}" for title in NAMES[name])
     for license_id, names in NAMES.items():
         known.setdefault(license_id, set()).update(
             opening.format(article + name) for opening in _OPENINGS for name in names for article in ("", "the ", "a "))
@@ -94,13 +109,13 @@ def known_licenses() -> dict[str, set[str]]:
 
 
 def _canonical_lines(text: str) -> list[str]:
-    """Each line's words in lower case and one spelling; copyright lines are empty."""
+    """Each line's words in lower case, without a copyright statement at its start."""
     lines = []
-    for line in text.lower().split("\n"):
-        words = _WORD.findall(line)
-        if words and (words[0] == "copyright" or words[:2] == ["c", "copyright"] or line.lstrip().startswith(("©", "(c)"))):
-            words = []
-        lines.append(" ".join(words))
+    for line in text.split("\n"):
+        if _COPYRIGHT.match(line):
+            terms = _TERMS.search(line)
+            line = line[terms.start():] if terms else ""
+        lines.append(" ".join(_WORD.findall(line.lower())))
     return lines
 
 
@@ -113,7 +128,7 @@ def _one_spelling(text: str) -> str:
 
 
 def canonical(text: str) -> str:
-    """The text in lower case, without copyright lines and punctuation, in one spelling."""
+    """The text in lower case, without copyright statements and punctuation, in one spelling."""
     return _one_spelling(" ".join(filter(None, _canonical_lines(text))))
 
 

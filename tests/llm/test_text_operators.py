@@ -2,7 +2,9 @@
 
 import os
 import random
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -135,6 +137,21 @@ def test_licenses(spark):
     assert found == {0: ("MIT", ["MIT"]), 1: (None, ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+@pytest.mark.parametrize("name", ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"])
+def test_whole_license_is_known_however_its_lines_break(name):
+    text = (Path(licenses.__file__).parent / "license_texts" / f"{name}.txt").read_text("utf-8")
+    known = {licenses.canonical(t) for t in licenses.known_licenses()[name]}
+    for width in (60, 75, 100):
+        # Copyright statements keep lines of their own.
+        broken = [p if "Copyright" in p else textwrap.fill(p, width) for p in text.split("\n\n")]
+        assert licenses.canonical("\n".join(broken)) in known
+
+
+def test_license_on_one_line_with_its_copyright():
+    text = "Copyright (c) 2020 Someone. " + licenses.TEXTS["MIT"][2]
+    assert licenses.canonical(text) == licenses.canonical(licenses.TEXTS["MIT"][2])
+
+
 def test_pieces_equal_the_library(texts):
     file = piece_transducer.default_model_file()
     with open(file, "rb") as model:
