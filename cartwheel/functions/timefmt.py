@@ -23,7 +23,11 @@ def epoch_day(ms: Column) -> Column:
 
 def utc_date(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond time; null outside the years 1 to 9999."""
-    day = epoch_day(ms)
+    return day_date(epoch_day(ms))
+
+
+def day_date(day: Column) -> Column:
+    """Calendar date of whole days since 1970-01-01; null outside the years 1 to 9999."""
     return F.when(day.between(*DATE_DAYS), F.date_from_unix_date(day.try_cast("int")))
 
 
@@ -32,19 +36,24 @@ def iso_weekday(ms: Column) -> Column:
     return (F.pmod(epoch_day(ms) + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
 
 
+def monday(ms: Column) -> Column:
+    """The Monday, in UTC, of the week of a time, as whole days since 1970-01-01."""
+    return epoch_day(ms) - F.pmod(epoch_day(ms) + F.lit(3), F.lit(7))
+
+
 def weekday_name(weekday: Column) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), weekday)
 
 
 def utc_datetime_text(ms: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` in UTC, the time cut to whole seconds."""
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, the time cut to whole seconds; null outside the years 1 to 9999."""
     seconds = F.floor(ms / F.lit(MS_PER_SECOND))
     day = F.floor(seconds / F.lit(86_400))
     second_of_day = seconds - day * F.lit(86_400)
-    return F.format_string(
+    return F.when(day.between(*DATE_DAYS), F.format_string(
         "%s %02d:%02d:%02d",
-        F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"),
+        F.date_format(F.date_from_unix_date(day.try_cast("int")), "yyyy-MM-dd"),
         F.floor(second_of_day / 3600).cast("int"),
         F.floor(F.pmod(second_of_day, F.lit(3600)) / 60).cast("int"),
         F.pmod(second_of_day, F.lit(60)).cast("int"),
-    )
+    ))

@@ -8,7 +8,7 @@ or ``view `` count only toward totals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import timefmt
@@ -200,3 +200,18 @@ def events_with_date(events: DataFrame) -> DataFrame:
     """Events with ``date`` (UTC, whole seconds) in place of the epoch time."""
     return events.select("visitorid", "event", "itemid", "transactionid",
                          timefmt.utc_datetime_text(F.col("timestamp")).alias("date"))
+
+
+def visitor_retention(events: DataFrame) -> DataFrame:
+    """(cohort_week, weeks_later, visitors, share): how many of the visitors first seen in a week
+    come back in each later one.
+
+    A visitor's weeks are few, so they are gathered in one row; ``share`` is of the cohort."""
+    weeks = events.groupBy("visitorid").agg(F.collect_set(timefmt.monday(F.col("timestamp"))).alias("weeks"))
+    cohort = F.array_min("weeks")
+    later = F.transform("weeks", lambda week: ((week - cohort) / 7).try_cast("int"))
+    counts = (weeks.select(cohort.alias("cohort"), F.explode(later).alias("weeks_later"))
+              .groupBy("cohort", "weeks_later").agg(F.count(F.lit(1)).alias("visitors")))
+    everyone = F.max(F.when(F.col("weeks_later") == 0, F.col("visitors"))).over(Window.partitionBy("cohort"))
+    return counts.select(timefmt.day_date(F.col("cohort")).alias("cohort_week"), "weeks_later",
+                         "visitors", (F.col("visitors") / everyone).alias("share"))

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import activity as ops
+from cartwheel.operators import purchases
 from cartwheel.session import cut_lineage
 from cartwheel.sources.tables import read_events
 
+# 2024-06-03 and 2024-07-01 00:00 UTC: when purchase propensity is learned and scored.
+LEARN_AT_MS, SCORE_AT_MS = 1_717_372_800_000, 1_719_792_000_000
+
 
 def _visitor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per visitor, materialised once for jobs that read them several
@@ -116,6 +120,27 @@ def events_with_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.events_with_date(read_events(spark, tables_dir))
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts of new visitors, and how many of each come back in later weeks."""
+    return ops.visitor_retention(read_events(spark, tables_dir))
+
+
+def also_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items that the same visitors bought, with confidence and lift."""
+    return purchases.also_bought(read_events(spark, tables_dir))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that visitors put in the cart last and did not buy afterwards."""
+    return purchases.abandoned_carts(read_events(spark, tables_dir))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str, learn_at_ms: int = LEARN_AT_MS,
+                        score_at_ms: int = SCORE_AT_MS) -> DataFrame:
+    """How likely each known visitor is to buy in the four weeks from the scoring time."""
+    return purchases.purchase_propensity(read_events(spark, tables_dir), learn_at_ms, score_at_ms)
+
+
 # Reference SQL (DuckDB) stating what the exact jobs above return, over views
 # named like the tables.  The tests compare each job with its statement.
 
@@ -221,3 +246,27 @@ SELECT visitorid, event, itemid, transactionid,
        STRFTIME(EPOCH_MS(timestamp), '%Y-%m-%d %H:%M:%S') AS date
 FROM visitor_events
 """
+
+VISITOR_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT visitorid, CAST(DATE_TRUNC('week', EPOCH_MS(timestamp)) AS DATE) AS week FROM visitor_events),
+c AS (SELECT visitorid, week, MIN(week) OVER (PARTITION BY visitorid) AS cohort_week FROM w)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, COUNT(*) AS visitors,
+       COUNT(*) / MAX(COUNT(*)) OVER (PARTITION BY cohort_week) AS share
+FROM c GROUP BY cohort_week, week
+"""
+
+ALSO_BOUGHT_SQL = """
+WITH b AS (SELECT DISTINCT visitorid, itemid FROM visitor_events WHERE event = 'transaction'),
+n AS (SELECT itemid, COUNT(*) AS buyers FROM b GROUP BY itemid),
+p AS (SELECT x.itemid, y.itemid AS other_itemid, COUNT(*) AS common_buyers
+      FROM b x JOIN b y ON x.visitorid = y.visitorid AND x.itemid <> y.itemid GROUP BY ALL)
+SELECT p.itemid, other_itemid, n.buyers, common_buyers, common_buyers / n.buyers AS confidence,
+       (common_buyers / n.buyers) / (o.buyers / (SELECT COUNT(DISTINCT visitorid) FROM b)) AS lift
+FROM p JOIN n ON n.itemid = p.itemid JOIN n o ON o.itemid = other_itemid
+"""
+
+ABANDONED_CARTS_SQL = """
+SELECT visitorid, itemid, MAX(timestamp) FILTER (event = 'addtocart') AS added_at
+FROM visitor_events GROUP BY visitorid, itemid
+HAVING added_at IS NOT NULL AND COALESCE(MAX(timestamp) FILTER (event = 'transaction') < added_at, TRUE)
+"""

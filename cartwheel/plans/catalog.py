@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import catalog as ops
-from cartwheel.operators import taxonomy
+from cartwheel.operators import taxonomy, versions
 from cartwheel.sources.tables import read_category_tree, read_events, read_item_properties
 
 
@@ -81,6 +81,16 @@ def property_recency_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         read_item_properties(spark, tables_dir))
 
 
+def item_property_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value an item property had, with the time from which to which it held."""
+    return versions.item_property_versions(read_item_properties(spark, tables_dir))
+
+
+def out_of_stock_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and visitors that came for items while they were not available."""
+    return versions.out_of_stock_demand(read_events(spark, tables_dir), read_item_properties(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the exact jobs above.
 
 _PROPERTIES_SQL = "(SELECT * FROM item_properties_part1 UNION ALL SELECT * FROM item_properties_part2)"
@@ -177,3 +187,24 @@ JOIN {_PROPERTIES_SQL} p ON p.itemid = e.itemid AND p.timestamp < e.timestamp
 WHERE p.property NOT IN ('categoryid', 'available')
 GROUP BY 1, 2, 3, 4
 """
+
+ITEM_PROPERTY_VERSIONS_SQL = f"""
+WITH v AS (SELECT itemid, property, timestamp, MIN(value) AS value FROM {_PROPERTIES_SQL} GROUP BY ALL),
+c AS (SELECT *, LAG(value) OVER series AS before, ROW_NUMBER() OVER series AS n FROM v
+      WINDOW series AS (PARTITION BY itemid, property ORDER BY timestamp))
+SELECT itemid, property, value, timestamp AS valid_from,
+       LEAD(timestamp) OVER (PARTITION BY itemid, property ORDER BY timestamp) AS valid_to
+FROM c WHERE n = 1 OR value IS DISTINCT FROM before
+"""
+
+OUT_OF_STOCK_DEMAND_SQL = f"""
+SELECT e.itemid, COUNT(*) AS events,
+       COUNT(CASE WHEN event = 'view' THEN 1 END) AS views,
+       COUNT(CASE WHEN event = 'addtocart' THEN 1 END) AS addtocart,
+       COUNT(CASE WHEN event = 'transaction' THEN 1 END) AS transactions,
+       COUNT(DISTINCT visitorid) AS visitors
+FROM visitor_events e
+JOIN ({ITEM_PROPERTY_VERSIONS_SQL}) v ON v.itemid = e.itemid AND v.property = 'available' AND v.value = '0'
+ AND e.timestamp >= v.valid_from AND (v.valid_to IS NULL OR e.timestamp < v.valid_to)
+GROUP BY e.itemid
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import schemas
+from cartwheel.operators import event_store
 from cartwheel.operators import feed as ops
 from cartwheel.session import fresh_dir, stable_dir
 from cartwheel.sources import avro_io
@@ -67,6 +68,15 @@ def visitor_funnel_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
     return feed_jobs.read_latest_per_key(spark, f"{out}/visitors", "visitorid")
 
 
+def event_history_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the clickstream by day, merge the feed's valid events into it, and return the store.
+
+    Each distinct event is there once, whichever source has it and however often."""
+    path = store_dir or fresh_dir(spark, "event_history")
+    event_store.create_event_store(read_events(spark, tables_dir), path)
+    event_store.merge_events(spark, event_feed_parse(spark, tables_dir), path)
+    return event_store.read_event_store(spark, path)
+
 
 # Reference SQL (DuckDB) for the batch and streaming feed jobs.  DuckDB's
 # regular expressions have no lookahead, so its field pattern cannot insist
@@ -136,3 +146,8 @@ SELECT visitorid, COUNT(*) AS total,
        COUNT(CASE WHEN event = 'transaction' THEN 1 END) AS transactions
 FROM ({EVENT_STREAM_LANDING_SQL}) GROUP BY visitorid
 """
+
+EVENT_HISTORY_STORE_SQL = f"""
+SELECT timestamp, visitorid, event, itemid, transactionid FROM visitor_events
+UNION ({EVENT_FEED_PARSE_SQL})
+"""

@@ -60,7 +60,8 @@ def visitor_item_ratings_upsert(spark: SparkSession, tables_dir: str,
     path = table_dir or fresh_dir(spark, "visitor_item_ratings")
     events = read_events(spark, tables_dir)
     rating_store.create_rating_table(events.where(F.col("timestamp") < F.lit(cutoff_ms)), path)
-    rating_store.merge_events(spark, events.where(F.col("timestamp") >= F.lit(cutoff_ms)), path)
+    rating_store.merge_events(spark, events.where(F.col("timestamp") >= F.lit(cutoff_ms)), path,
+                              merge_id=f"from {cutoff_ms}")
     return rating_store.read_rating_table(spark, path)
 
 

@@ -24,6 +24,12 @@ CASES = [
     (activity.events_per_weekday, activity.EVENTS_PER_WEEKDAY_SQL, True),
     (activity.daily_event_counts, activity.DAILY_EVENT_COUNTS_SQL, False),
     (activity.active_items, activity.ACTIVE_ITEMS_SQL, False),
+    (activity.visitor_retention, activity.VISITOR_RETENTION_SQL, False),
+    (activity.also_bought, activity.ALSO_BOUGHT_SQL, False),
+    (activity.abandoned_carts, activity.ABANDONED_CARTS_SQL, False),
+    (catalog.item_property_versions, catalog.ITEM_PROPERTY_VERSIONS_SQL, False),
+    (catalog.out_of_stock_demand, catalog.OUT_OF_STOCK_DEMAND_SQL, False),
+    (feed.event_history_store, feed.EVENT_HISTORY_STORE_SQL, False),
     (activity.events_with_date, activity.EVENTS_WITH_DATE_SQL, False),
     (catalog.property_history_load, catalog.PROPERTY_HISTORY_LOAD_SQL, False),
     (catalog.distinct_item_properties, catalog.DISTINCT_ITEM_PROPERTIES_SQL, False),

@@ -16,7 +16,8 @@ JOBS = [
     activity.visitor_activity_summary, activity.visitor_activity_spread,
     activity.visitor_activity_zscores, activity.visitor_activity_histogram,
     activity.visitor_activity_quantiles_approx, activity.visitor_sessions, activity.events_per_weekday,
-    activity.daily_event_counts, activity.active_items, activity.events_with_date,
+    activity.daily_event_counts, activity.active_items, activity.visitor_retention, activity.also_bought,
+    activity.abandoned_carts, catalog.item_property_versions, catalog.out_of_stock_demand, activity.events_with_date,
     catalog.property_history_load, catalog.distinct_item_properties, catalog.property_overview,
     catalog.properties_per_item, catalog.item_categories, catalog.active_item_categories,
     catalog.items_in_root_categories, catalog.event_root_categories,

@@ -13,7 +13,7 @@ def test_merge_updates_and_inserts(spark, scratch):
     path = os.path.join(scratch, "ratings")
     cutoff = fx.T + 2 * fx.D
     rating_store.create_rating_table(events.where(F.col("timestamp") < cutoff), path, buckets=4)
-    rating_store.merge_events(spark, events.where(F.col("timestamp") >= cutoff), path, buckets=4)
+    rating_store.merge_events(spark, events.where(F.col("timestamp") >= cutoff), path, "late")
     got = {(r.visitorid, r.itemid): r.rating for r in rating_store.read_rating_table(spark, path).collect()}
     assert got == {(1, 10): 2.3, (2, 20): 1.0, (3, 20): 0.3, (3, 30): 1.0}
 
@@ -23,8 +23,20 @@ def test_merge_equals_one_aggregation(spark, sf0001, scratch):
     events = read_events(spark, sf0001)
     path = os.path.join(scratch, "ratings")
     rating_store.create_rating_table(events.where(F.col("timestamp") < 1_717_372_800_000), path)
-    rating_store.merge_events(spark, events.where(F.col("timestamp") >= 1_717_372_800_000), path)
+    rating_store.merge_events(spark, events.where(F.col("timestamp") >= 1_717_372_800_000), path, "late")
     merged = rating_store.read_rating_table(spark, path)
     whole = ratings.visitor_item_ratings(events)
     assert merged.count() == whole.count()
     assert merged.exceptAll(whole).count() == 0
+
+
+def test_repeated_merge_changes_nothing(spark, scratch):
+    events, path = fx.events(spark), os.path.join(scratch, "ratings")
+    rating_store.create_rating_table(events.where("visitorid = 1"), path, buckets=3)
+    for _ in range(2):
+        rating_store.merge_events(spark, events, path, "all")
+    once = {(r.visitorid, r.itemid): r.rating for r in rating_store.read_rating_table(spark, path).collect()}
+    assert once == {(1, 10): 4.6, (2, 20): 1.0, (3, 20): 0.3, (3, 30): 1.0}
+    rating_store.merge_events(spark, events.where("visitorid = 2"), path, "more")
+    again = {(r.visitorid, r.itemid): r.rating for r in rating_store.read_rating_table(spark, path).collect()}
+    assert again == once | {(2, 20): 2.0}
