@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.sources.tables import table_path
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_MARKUP = r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(ATTRIBUTES)(?:>|(?P<unclosed>))"
+_TOKEN = re.compile(_MARKUP.replace("ATTRIBUTES", r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"), re.S)
+#: For the rest of a page with an odd quote: the next ``>`` ends a tag, quoted or not.
+_UNQUOTED_TOKEN = re.compile(_MARKUP.replace("ATTRIBUTES", r"[^>]*+"), re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|aria-hidden|hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their own end tag.
@@ -76,8 +79,16 @@ def _is_hidden(tag: str, attributes: str) -> bool:
 def parse(page: str) -> _Node:
     """The page's element tree; missing and stray end tags are taken as browsers do."""
     root = at = _Node("html")
-    position, match = 0, _TOKEN.search(page)
+    position, token = 0, _TOKEN
+    match = token.search(page)
     while match:
+        if match["unclosed"] is not None:
+            # The search for the end of a tag went through the whole page, so it must not be repeated for each tag.
+            if token is _UNQUOTED_TOKEN:
+                break
+            token = _UNQUOTED_TOKEN
+            match = token.search(page, match.start())
+            continue
         if match.start() > position:
             at.parts.append(page[position:match.start()])
         position, tag = match.end(), (match[2] or "").lower()
@@ -106,7 +117,7 @@ def parse(page: str) -> _Node:
                 position = end.end() if end else len(page)
             elif tag not in _VOID and not match[3].endswith("/"):
                 at = node
-        match = _TOKEN.search(page, position)
+        match = token.search(page, position)
     at.parts.append(page[position:])
     return root
 

@@ -21,8 +21,6 @@ from cartwheel.sources.tables import table_path
 NGRAM_SIZES = range(3, 8)
 N_BUCKETS = 1 << 17
 N_DIMENSIONS = 8
-#: Labelled texts of each kind that training takes at most.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 2000
 _SLICE = 1 << 20
 
 # Letters in lower case, digits and non-ASCII bytes make up words; the rest is an edge.
@@ -168,22 +166,25 @@ def _train_on_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"gram_logits": [model.gram_logits.tobytes()], "bias": [model.bias]})
 
 
-def fit(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
+def fit(documents: DataFrame, labels: DataFrame, toxic_sample: int = 1000, clean_sample: int = 2000) -> SubwordClassifier:
     """Train on a bounded sample of the labelled documents that are not held out.
 
     ``documents`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null:
-    unlabelled).  The sample holds the texts of each kind whose hashed ids come
-    first, so reruns train the same model.  One task trains on it.  Null texts and labels without a
-    document are left out.
+    unlabelled).  One task trains on at most ``toxic_sample`` toxic and ``clean_sample``
+    clean texts: those of each kind whose hashed ids come first, so reruns train the same
+    model.  Null texts and labels without a document are left out.  Without any labelled
+    text, every text counts as clean.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out("doc_id")).select("doc_id", "toxic").distinct()
     sample = None
-    for kind, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE)):
+    for kind, most in ((1, toxic_sample), (0, clean_sample)):
         some = usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         sample = some if sample is None else sample.unionByName(some)
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
     rows = texts.join(F.broadcast(sample), "doc_id").repartition(1).sortWithinPartitions("doc_id", "toxic")
     trained = rows.mapInPandas(_train_on_rows, "gram_logits binary, bias double").first()
+    if trained is None:
+        return train([], np.zeros(0))
     return SubwordClassifier(np.frombuffer(trained.gram_logits, np.float32), trained.bias)
 
 
