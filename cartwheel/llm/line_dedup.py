@@ -1,15 +1,16 @@
 """Removal of repeated and nearly repeated lines across all documents.
 
-A line goes if an earlier line, by document id and position, is at most one word
-edit away (a word changed, added or left out).  Equal lines are found by hash.
+A line goes if an earlier line that stays, by document id and position, is at most one
+word edit away (a word changed, added or left out).  Equal lines are found by hash.
 Near ones are found through their deletion neighbourhood: each line stands for
 itself and for every line that leaves out one of its words, and two lines within
 one edit have such a variant in common.
 
 Only lines that can have a near partner get variants.  One edit leaves the first or
 the last half of a line as it was, so a line whose halves no other line shares has
-none.  Groups of equal variants are reduced to their earliest line, never to pairs,
-so lines that thousands of documents share cost no more than others.
+none.  Lines are decided in turns: one without an earlier neighbour stays, and its
+neighbours go.  Each turn reduces a group of equal variants to its earliest lines,
+never to pairs, so lines that thousands of documents share cost no more than others.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from cartwheel.session import cut_lineage
 from cartwheel.sources.tables import table_path
 
 #: An edit in a shorter line changes its sense, so those only repeat exactly.
-MIN_WORDS_NEAR = 10
+MIN_WORDS_NEAR = 5
 
 
 def _words(line: Column) -> Column:
@@ -46,8 +47,13 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.select("doc_id", "pos", _words(F.col("line")).alias("words"))
 
 
-def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Ids of the distinct lines that have an earlier line one word edit away."""
+def _once(value: Column) -> Column:
+    """The value as a generated column, which the optimizer doesn't compute again for each use."""
+    return F.explode(F.array(value))
+
+
+def _candidate_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(line_id, at, words) of the distinct lines that share a half with another one."""
     halves = distinct.where(F.col("halves").isNotNull()).select("line_id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"))
     shared = shared.where("a <> b").select("half")
@@ -55,29 +61,59 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     places = distinct.join(candidates, "line_id").select("line_id", "at.doc_id", "at.pos")
     by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("pos", "line_id")).alias("places"))
     texts = documents.select("doc_id", "text").join(by_document, "doc_id")
-    lines = texts.select("doc_id", F.split("text", "\n").alias("lines"), F.explode("places").alias("place"))
-    lines = cut_lineage(lines.select(
-        F.col("place.line_id").alias("line_id"), F.struct("doc_id", "place.pos").alias("at"),
-        _words(F.element_at("lines", F.col("place.pos") + 1)).alias("words")))
+    lines = texts.select("doc_id", "places", _once(F.split("text", "\n")).alias("lines"))
+    lines = lines.select("doc_id", "lines", F.explode("places").alias("place"))
+    lines = lines.select("doc_id", "place", _once(F.element_at("lines", F.col("place.pos") + 1)).alias("line"))
+    return cut_lineage(lines.select(F.col("place.line_id").alias("line_id"), F.struct("doc_id", "place.pos").alias("at"),
+                                    _words(F.col("line")).alias("words")))
+
+
+def _neighbourhoods(lines: DataFrame) -> DataFrame:
+    """(group, shorter, longer, line_id, at): lines of a group are one edit apart if one is ``shorter``
+    and the other ``longer``.
 
+    Lines that leave out the word at the same place are both to each other.  Otherwise a
+    variant of the longer line is the shorter line."""
     variants = _deletion_variants(lines)
-    # A changed word: both lines leave out the word at the same place.  All lines of
-    # such a group are one edit apart, so the earliest one decides for the others.
-    earliest = variants.groupBy("gap", "variant").agg(F.min(F.struct("at", "line_id")).alias("first"),
-                                                      F.count("*").alias("n"))
-    changed = variants.join(earliest.where("n > 1"), ["gap", "variant"]).where("first.at < at").select(
-        "line_id", F.col("first.line_id").alias("other_id"), F.col("at").alias("later_at"), "gap")
-    # A word added or left out: a variant of the longer line is the shorter line.
-    whole = variants.where("gap = 0").select(
-        F.col("line").alias("variant"), F.col("line_id").alias("other_id"), F.col("at").alias("other_at"))
-    added = variants.join(whole, "variant").select(
-        "line_id", "other_id", F.greatest("at", "other_at").alias("later_at"), "gap")
-    texts = lines.select("line_id", "words", "at")
-    others = lines.select(F.col("line_id").alias("other_id"), F.col("words").alias("other_words"),
-                          F.col("at").alias("other_at"))
-    pairs = changed.unionByName(added).join(texts, "line_id").join(others, "other_id")
-    later = F.when(F.col("at") == F.col("later_at"), F.col("line_id")).otherwise(F.col("other_id"))
-    return pairs.where(_one_edit_apart("words", "other_words", "gap")).select(later.alias("line_id")).distinct()
+    yes, no = F.lit(True), F.lit(False)
+    kinds = F.array(F.struct(F.xxhash64("gap", "variant").alias("group"), yes.alias("shorter"), yes.alias("longer")),
+                    F.struct(F.col("variant").alias("group"), no.alias("shorter"), yes.alias("longer")),
+                    F.when(F.col("gap") == 0, F.struct(F.col("line").alias("group"), yes.alias("shorter"), no.alias("longer"))))
+    members = variants.select("line_id", "at", F.explode(kinds).alias("m")).where("m IS NOT NULL").select("m.*", "line_id", "at")
+    members = members.repartition("group")
+    useful = members.groupBy("group").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"),
+                                          (F.max("shorter") & F.max("longer")).alias("both"))
+    return cut_lineage(members.join(useful.where("a <> b AND both").select("group"), "group"))
+
+
+def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Ids of the distinct lines that have an earlier line one word edit away which stays."""
+    lines = _candidate_lines(documents, distinct)
+    members = _neighbourhoods(lines).withColumn("stays", F.lit(False))
+    gone = None
+    while not members.where("NOT stays").isEmpty():
+        def earliest(*conditions: str) -> Column:
+            return F.min(F.when(F.expr(" AND ".join(conditions)), F.struct("at", "line_id")))
+
+        firsts = members.groupBy("group").agg(
+            earliest("shorter").alias("first_shorter"), earliest("longer").alias("first_longer"),
+            earliest("shorter", "stays").alias("kept_shorter"), earliest("longer", "stays").alias("kept_longer"))
+        open_ = members.where("NOT stays").join(firsts, "group")
+        earlier, kept = (F.least(F.when(F.col("longer"), F.col(f"{which}_shorter")), F.when(F.col("shorter"), F.col(f"{which}_longer")))
+                         for which in ("first", "kept"))
+        decided = open_.groupBy("line_id").agg(
+            (~F.max(F.coalesce(earlier.at < F.col("at"), F.lit(False)))).alias("first"),
+            F.min(F.when(kept.at < F.col("at"), kept)).alias("kept"))
+        decided = cut_lineage(decided.select("line_id", "first", F.col("kept.line_id").alias("kept_id")).where("first OR kept_id IS NOT NULL"))
+        found = decided.where("kept_id IS NOT NULL").select("line_id", "kept_id")
+        gone = found if gone is None else gone.unionByName(found)
+        members = members.join(decided, "line_id", "left").where("kept_id IS NULL")
+        members = cut_lineage(members.withColumn("stays", F.col("stays") | F.coalesce("first", F.lit(False))).drop("first", "kept_id"))
+    if gone is None:
+        return lines.select("line_id").limit(0)
+    words = lines.select("line_id", "words")
+    pairs = gone.join(words, "line_id").join(words.withColumnsRenamed({"line_id": "kept_id", "words": "kept_words"}), "kept_id")
+    return pairs.where(_one_edit_apart("words", "kept_words")).select("line_id")
 
 
 def _deletion_variants(lines: DataFrame) -> DataFrame:
@@ -100,11 +136,18 @@ def _deletion_variants(lines: DataFrame) -> DataFrame:
     return words.select("line_id", "at", "gap", "line", rest.alias("variant"))
 
 
-def _one_edit_apart(words: str, other: str, gap: str) -> Column:
-    """Whether at most one word differs, or ``other`` is ``words`` without the word at the gap."""
-    differing = F.size(F.filter(F.zip_with(words, other, lambda a, b: ~a.eqNullSafe(b)), lambda d: d))
-    rest = F.concat(F.slice(words, F.lit(1), F.col(gap)), F.slice(words, F.col(gap) + 2, F.size(words)))
-    return F.when(F.size(words) == F.size(other), differing <= 1).otherwise(rest == F.col(other))
+def _one_edit_apart(words: str, other: str) -> Column:
+    """Whether the word lists differ by at most one word changed, added or left out."""
+    differing = F.zip_with(words, other, lambda a, b: ~a.eqNullSafe(b))
+    first = F.array_position(differing, True)
+    longer = F.greatest(F.size(words), F.size(other))
+
+    def after(side: str) -> Column:
+        """What follows the first difference, in the longer list the word there left out."""
+        start = first + F.when(F.size(side) == longer, 1).otherwise(0)
+        return F.slice(F.col(side), start.cast("int"), longer)
+
+    return (first == 0) | (F.abs(F.size(words) - F.size(other)) <= 1) & (after(words) == after(other))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -138,9 +181,9 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("pos").alias("gone"))
     pairs = documents.select("doc_id", F.struct("*").alias("row")).join(gone, "doc_id", "left")
-    lines = F.split("row.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
-    shorter = F.array_join(F.transform(kept, lambda i: F.element_at(lines, i + 1)), "\n")
+    pairs = pairs.select("row", "gone", _once(F.when(F.col("gone").isNotNull(), F.split("row.text", "\n"))).alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    shorter = F.array_join(F.transform(kept, lambda i: F.element_at("lines", i + 1)), "\n")
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(shorter)
     pairs = pairs.select("row", text.alias("text"))
     replaced = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}

@@ -20,7 +20,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,8 +170,12 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
     # A set counts if it shares as many shingles as the least demanding of those it meets asks for.
     wanted = postings.groupBy("set_id").agg(F.count("*").alias("n"), F.min("least").alias("least"))
     postings = cut_lineage(postings.drop("least").join(wanted.where("n >= least").select("set_id"), "set_id"))
-    # A checkpoint would forget how the sets are dealt out; lost parts are made again from the texts.
-    sets = _sets_of(postings.select("set_id").distinct(), documents, words).persist(StorageLevel.DISK_ONLY)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        # Each turn reads the texts of its own pairs; keeping all sets would take more disk than the texts.
+        pairs = cut_lineage(pairs)
+        wanted = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
+        return cut_lineage(_verified(pairs, _sets_of(wanted, documents, words), percent))
 
     links, groups = None, None
     for turn in range(_LEADER_ROUNDS):
@@ -185,7 +188,7 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
         pairs = pairs.where((F.col("group") != F.col("leader_group"))
                             & _similar_sizes("n_shingles", "leader_size", percent))
         pairs = pairs.select(F.col("set_id").alias("src"), F.col("leader").alias("dst")).distinct()
-        found = cut_lineage(_verified(pairs, sets, percent))
+        found = verified(pairs)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
 
@@ -198,9 +201,7 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
         & _similar_sizes("n_shingles_a", "n_shingles_b", percent))
     pairs = pairs.groupBy(F.col("set_id_a").alias("src"), F.col("set_id_b").alias("dst")).agg(
         F.count("*").alias("n"), F.min(F.least("shared_a", "shared_b")).alias("needed"))
-    found = cut_lineage(_verified(pairs.where("n >= needed").select("src", "dst"), sets, percent))
-    sets.unpersist()
-    return links.unionByName(found)
+    return links.unionByName(verified(pairs.where("n >= needed").select("src", "dst")))
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -76,6 +76,42 @@ def test_copy_of_short_lines_leaves_nothing(spark):
     assert {r.doc_id: r.text.split() for r in rows} == {0: poem.split(), 1: [], 2: ["new"]}
 
 
+def word_edit(a, b):
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    return any(b[:k] + b[k + 1:] == a for k in range(len(b)))
+
+
+def test_lines_go_only_next_to_one_that_stays(spark):
+    pick = random.Random(8)
+    lines = [made_up_text(i, 7).split() for i in range(3)]
+    # Chains of edits, so that many lines are near a line that goes itself.
+    for _ in range(120):
+        line = list(pick.choice(lines[-6:]))
+        place = pick.randrange(len(line))
+        line[place:place + 1] = pick.choice([["new"], ["new", line[place]], [f"w{pick.randrange(4)}"], [] if len(line) > 5 else ["b"]])
+        lines.append(line)
+    texts = ["\n".join(map(" ".join, lines[i::11])) for i in range(11)]
+    kept, gone = [], set()
+    for i, text in enumerate(texts):
+        for pos, line in enumerate(text.split("\n")):
+            words = line.split()
+            if any(words == other or min(len(words), len(other)) >= 5 and word_edit(words, other) for other in kept):
+                gone.add((i, pos))
+            else:
+                kept.append(words)
+    rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
+    assert len(gone) > 30 and {(r.doc_id, r.pos) for r in rows} == gone and len(rows) == len(gone)
+
+
+def test_documents_of_very_many_lines(spark):
+    lines = [f"line {i} of one very long document {i * i}" for i in range(60_000)]
+    texts = ["\n".join(lines), "\n".join(line + " more" for line in lines)]
+    kept = line_dedup.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert kept[0].text == texts[0] and kept[1].text == ""
+
+
 def test_mixture_meets_its_targets(spark):
     texts = [made_up_text(i, 5 + 37 * i % 90) for i in range(60)] + [None, ""]
     rows = source_mixing.mixed_documents(documents(spark, texts, lambda i: None if i % 4 == 3 else f"s{i % 4}")).collect()
@@ -119,6 +155,16 @@ def test_toxicity_learns_misspellings():
     assert len(model.scores([None, "", "grumbo " * 200_000])) == 3
 
 
+@pytest.mark.parametrize("missing", ["labels", "documents", "texts"])
+def test_toxicity_without_labelled_texts(spark, scratch, missing):
+    docs = documents(spark, ["some words", None, ""] if missing != "texts" else [None, None])
+    docs.where(str(missing != "documents")).write.parquet(f"{scratch}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1) for i in range(3)], "doc_id long, toxic int")
+    labels.where(str(missing != "labels")).write.parquet(f"{scratch}/labels.parquet")
+    rows = toxicity.document_toxicity(spark, scratch).collect()
+    assert [r.predicted for r in rows] == [0] * (0 if missing == "documents" else docs.count())
+
+
 def test_likelihood_prefers_ordered_text(spark):
     sentence = "the small dog sees a big cat and then it runs to us"
     ordered, mixed = " ".join([sentence] * 40), sentence.split() * 40
@@ -183,6 +229,11 @@ def test_main_text_inside_misleading_element(wrapper):
     assert html_text.main_text(page) == "\n".join([text] * 3)
 
 
+@pytest.mark.parametrize("tail", ["<a " * 300_000, "<a '>x</a> <b \">" * 60_000 + "'", '<a ">" ' * 100_000, "<!" * 300_000])
+def test_long_pages_of_unclosed_tags(tail):
+    assert html_text.main_text(f"<body><p>{'Plain words. ' * 20_000}</p>{tail}").startswith("Plain words. Plain")
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (near_duplicates.near_duplicate_groups, line_dedup.without_repeated_lines, source_mixing.mixed_documents,
