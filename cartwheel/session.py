@@ -79,3 +79,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of finished steps.
+
+    Spark deletes them once the driver's JVM has collected the last reference, which a
+    driver with memory to spare puts off; until then they fill the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
