@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.session import cut_lineage
+from cartwheel.session import cut_lineage, release_shuffles
 from cartwheel.sources.tables import table_path
 
 #: An edit in a shorter line changes its sense, so those only repeat exactly.
@@ -69,7 +69,7 @@ def _candidate_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(lines: DataFrame) -> DataFrame:
-    """(group, shorter, longer, line_id, at): lines of a group are one edit apart if one is ``shorter``
+    """(group, shorter, longer, at): lines of a group are one edit apart if one is ``shorter``
     and the other ``longer``.
 
     Lines that leave out the word at the same place are both to each other.  Otherwise a
@@ -79,9 +79,9 @@ def _neighbourhoods(lines: DataFrame) -> DataFrame:
     kinds = F.array(F.struct(F.xxhash64("gap", "variant").alias("group"), yes.alias("shorter"), yes.alias("longer")),
                     F.struct(F.col("variant").alias("group"), no.alias("shorter"), yes.alias("longer")),
                     F.when(F.col("gap") == 0, F.struct(F.col("line").alias("group"), yes.alias("shorter"), no.alias("longer"))))
-    members = variants.select("line_id", "at", F.explode(kinds).alias("m")).where("m IS NOT NULL").select("m.*", "line_id", "at")
+    members = variants.select("at", F.explode(kinds).alias("m")).where("m IS NOT NULL").select("m.*", "at")
     members = members.repartition("group")
-    useful = members.groupBy("group").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"),
+    useful = members.groupBy("group").agg(F.min("at").alias("a"), F.max("at").alias("b"),
                                           (F.max("shorter") & F.max("longer")).alias("both"))
     return cut_lineage(members.join(useful.where("a <> b AND both").select("group"), "group"))
 
@@ -89,11 +89,12 @@ def _neighbourhoods(lines: DataFrame) -> DataFrame:
 def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """Ids of the distinct lines that have an earlier line one word edit away which stays."""
     lines = _candidate_lines(documents, distinct)
+    release_shuffles(documents.sparkSession)
     members = _neighbourhoods(lines).withColumn("stays", F.lit(False))
     gone = None
     while not members.where("NOT stays").isEmpty():
         def earliest(*conditions: str) -> Column:
-            return F.min(F.when(F.expr(" AND ".join(conditions)), F.struct("at", "line_id")))
+            return F.min(F.when(F.expr(" AND ".join(conditions)), F.col("at")))
 
         firsts = members.groupBy("group").agg(
             earliest("shorter").alias("first_shorter"), earliest("longer").alias("first_longer"),
@@ -101,19 +102,18 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
         open_ = members.where("NOT stays").join(firsts, "group")
         earlier, kept = (F.least(F.when(F.col("longer"), F.col(f"{which}_shorter")), F.when(F.col("shorter"), F.col(f"{which}_longer")))
                          for which in ("first", "kept"))
-        decided = open_.groupBy("line_id").agg(
-            (~F.max(F.coalesce(earlier.at < F.col("at"), F.lit(False)))).alias("first"),
-            F.min(F.when(kept.at < F.col("at"), kept)).alias("kept"))
-        decided = cut_lineage(decided.select("line_id", "first", F.col("kept.line_id").alias("kept_id")).where("first OR kept_id IS NOT NULL"))
-        found = decided.where("kept_id IS NOT NULL").select("line_id", "kept_id")
+        decided = open_.groupBy("at").agg((~F.max(F.coalesce(earlier < F.col("at"), F.lit(False)))).alias("first"),
+                                          F.min(F.when(kept < F.col("at"), kept)).alias("kept_at"))
+        decided = cut_lineage(decided.where("first OR kept_at IS NOT NULL"))
+        found = decided.where("kept_at IS NOT NULL").select("at", "kept_at")
         gone = found if gone is None else gone.unionByName(found)
-        members = members.join(decided, "line_id", "left").where("kept_id IS NULL")
-        members = cut_lineage(members.withColumn("stays", F.col("stays") | F.coalesce("first", F.lit(False))).drop("first", "kept_id"))
+        members = members.join(decided, "at", "left").where("kept_at IS NULL")
+        members = cut_lineage(members.withColumn("stays", F.col("stays") | F.coalesce("first", F.lit(False))).drop("first", "kept_at"))
     if gone is None:
         return lines.select("line_id").limit(0)
-    words = lines.select("line_id", "words")
-    pairs = gone.join(words, "line_id").join(words.withColumnsRenamed({"line_id": "kept_id", "words": "kept_words"}), "kept_id")
-    return pairs.where(_one_edit_apart("words", "kept_words")).select("line_id")
+    kept = lines.select(F.col("at").alias("kept_at"), F.col("words").alias("kept_words"))
+    pairs = gone.join(lines, "at").join(kept, "kept_at")
+    return cut_lineage(pairs.where(_one_edit_apart("words", "kept_words")).select("line_id"))
 
 
 def _deletion_variants(lines: DataFrame) -> DataFrame:
@@ -160,9 +160,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     size = F.size("words")
     lines = _lines(documents).where(size > 0)
-    lines = lines.select(
+    lines = cut_lineage(lines.select(
         F.xxhash64("words").alias("line_id"), F.struct("doc_id", "pos").alias("at"),
-        F.when(size >= MIN_WORDS_NEAR, _half_keys(F.col("words"), size)).alias("halves"))
+        F.when(size >= MIN_WORDS_NEAR, _half_keys(F.col("words"), size)).alias("halves")))
     distinct = cut_lineage(lines.groupBy("line_id").agg(
         F.min("at").alias("at"), F.count("*").alias("n"), F.any_value("halves").alias("halves")))
     near = _near_repeats(documents, distinct).select("line_id", F.lit(True).alias("near"))
@@ -179,7 +179,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     whose every line repeats earlier ones stays, with an empty text; a null text
     stays null.
     """
-    gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("pos").alias("gone"))
+    gone = cut_lineage(repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("pos").alias("gone")))
+    release_shuffles(documents.sparkSession)
     pairs = documents.select("doc_id", F.struct("*").alias("row")).join(gone, "doc_id", "left")
     pairs = pairs.select("row", "gone", _once(F.when(F.col("gone").isNotNull(), F.split("row.text", "\n"))).alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.hashed_words import mix, shingle_hashes, word_hashes
-from cartwheel.session import cut_lineage
+from cartwheel.session import cut_lineage, release_shuffles
 from cartwheel.sources.tables import table_path
 
 _COUNTERS = 1 << 16
@@ -174,6 +174,7 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
     def verified(pairs: DataFrame) -> DataFrame:
         # Each turn reads the texts of its own pairs; keeping all sets would take more disk than the texts.
         pairs = cut_lineage(pairs)
+        release_shuffles(documents.sparkSession)
         wanted = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
         return cut_lineage(_verified(pairs, _sets_of(wanted, documents, words), percent))
 
