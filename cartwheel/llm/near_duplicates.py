@@ -180,7 +180,7 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
 
     links, groups = None, None
     for turn in range(_LEADER_ROUNDS):
-        # Each set against one leader for each shared shingle, another one each turn.
+        # Shared shingles have a leader each, another one each turn; a set meets the one it shares most with.
         now = _with_group(postings, groups)
         leaders = now.groupBy("shingle").agg(F.min(F.struct(
             F.xxhash64("set_id", F.lit(turn)).alias("rank"), F.col("set_id").alias("leader"),
@@ -188,7 +188,8 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
         pairs = now.join(leaders, "shingle").select("set_id", "group", "n_shingles", "first.*")
         pairs = pairs.where((F.col("group") != F.col("leader_group"))
                             & _similar_sizes("n_shingles", "leader_size", percent))
-        pairs = pairs.select(F.col("set_id").alias("src"), F.col("leader").alias("dst")).distinct()
+        pairs = pairs.groupBy(F.col("set_id").alias("src"), F.col("leader").alias("dst")).agg(F.count("*").alias("n"))
+        pairs = pairs.groupBy("src").agg(F.max(F.struct("n", "dst")).alias("best")).select("src", "best.dst")
         found = verified(pairs)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
