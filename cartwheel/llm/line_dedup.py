@@ -64,8 +64,9 @@ def _candidate_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", "places", _once(F.split("text", "\n")).alias("lines"))
     lines = lines.select("doc_id", "lines", F.explode("places").alias("place"))
     lines = lines.select("doc_id", "place", _once(F.element_at("lines", F.col("place.pos") + 1)).alias("line"))
-    return cut_lineage(lines.select(F.col("place.line_id").alias("line_id"), F.struct("doc_id", "place.pos").alias("at"),
-                                    _words(F.col("line")).alias("words")))
+    # Stored as text: lists of words take three times the space.
+    lines = cut_lineage(lines.select(F.col("place.line_id").alias("line_id"), F.struct("doc_id", "place.pos").alias("at"), "line"))
+    return lines.select("line_id", "at", _words(F.col("line")).alias("words"))
 
 
 def _neighbourhoods(lines: DataFrame) -> DataFrame:
