@@ -4,15 +4,17 @@ A small network sees the two words on each side of every word and predicts the w
 between them.  The sum of the log-probabilities is the text's score: fluent text that
 resembles the corpus scores high for its length, random text low.
 
-Words count by hashed bucket.  Frequent buckets are classes of their own and the rest
-share classes of about equal weight; the network predicts the class, and the counts of
-the whole corpus say how likely the word is within it.  Every task trains on all its
-texts from the same start, and the parameters are averaged by words seen.
+The network predicts words by a softmax of two steps, first a group of words and then
+the word in it.  Its vocabulary grows with the cube root of the corpus.  All rarer words
+are one more outcome, shared out by how often each occurs in the whole corpus; those
+counts stay a Spark table.  Every task trains on all its texts from the same start, the
+word frequencies, and the parameters are averaged by words seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,59 +23,93 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.hashed_words import word_hashes
+from cartwheel.session import cut_lineage
 from cartwheel.sources.tables import table_path
 
-N_BUCKETS = 1 << 16
-N_CLASSES, N_FREQUENT = 64, 32
 N_DIMENSIONS, N_HIDDEN = 8, 24
 OFFSETS = (-2, -1, 1, 2)
-_BATCH = 2048
-_SHAPES = ((N_CLASSES + 1, N_DIMENSIONS), (len(OFFSETS) * N_DIMENSIONS, N_HIDDEN), (N_HIDDEN,),
-           (N_HIDDEN, N_CLASSES), (N_CLASSES,))
+#: Words that the network knows for each unit of the cube root of the corpus's length.
+_VOCABULARY_RATE = 16
+_LEARNING_RATE = 0.1
+#: Words of a training batch for each group.
+_BATCH_RATE = 64
+_SCORED_AT_ONCE = 1 << 16
+_PIECE = 1 << 12
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(N_BUCKETS, np.int64)
-    for batch in batches:
-        for _, hashes, _ in word_hashes(batch.column(0)):
-            counts += np.bincount((hashes % N_BUCKETS).astype(np.int64), minlength=N_BUCKETS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
-
+@dataclass(frozen=True)
+class Vocabulary:
+    """The words that the network predicts; place 0 stands for all others."""
 
-def word_counts(documents: DataFrame) -> np.ndarray:
-    """How often each bucket's words occur in all texts."""
-    counts = np.zeros(N_BUCKETS, np.int64)
-    rows = documents.select("text").mapInArrow(_count_words, "bucket long, n long")
-    for row in rows.groupBy("bucket").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[row.bucket] = row.n
-    return counts
+    #: Word hashes in ascending order, and the place of each.
+    words: np.ndarray
+    places: np.ndarray
+    #: Occurrences by place, filled with zeros to a square number.
+    counts: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The number of groups, and of places in each."""
+        return int(round(len(self.counts) ** 0.5))
 
-def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each bucket, and the log of its share of the class (unseen: as if seen once)."""
-    order = np.argsort(-counts, kind="stable")
-    weights = np.maximum(counts, 1).astype(np.float64)
-    classes = np.zeros(N_BUCKETS, np.int64)
-    classes[order[:N_FREQUENT]] = np.arange(N_FREQUENT)
-    rest = np.cumsum(weights[order[N_FREQUENT:]])
-    classes[order[N_FREQUENT:]] = N_FREQUENT + (rest / (rest[-1] * 1.000001) * (N_CLASSES - N_FREQUENT)).astype(np.int64)
-    return classes, np.log(weights / np.bincount(classes, weights, N_CLASSES)[classes]).astype(np.float32)
+    def places_of(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, self.places[at], 0)
 
 
-def initial_parameters(seed: int = 11) -> list[np.ndarray]:
-    random = np.random.default_rng(seed)
-    return [random.normal(0, 0.3 if i == 0 else 0.15, s).astype(np.float32) if len(s) > 1 else np.zeros(s, np.float32)
-            for i, s in enumerate(_SHAPES)]
+@dataclass(frozen=True)
+class LanguageModel:
+    """``counts`` has (word, n) for every word of the corpus, by 64-bit hash."""
 
+    counts: DataFrame
+    vocabulary: Vocabulary
+    parameters: list[np.ndarray]
 
-def _unpack(flat: np.ndarray) -> list[np.ndarray]:
-    ends = np.cumsum([np.prod(s) for s in _SHAPES])
-    return [p.reshape(s) for p, s in zip(np.split(flat, ends[:-1]), _SHAPES)]
 
-
-def _contexts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The classes around each word; past the ends of its text, a class of their own."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, hashes, _ in word_hashes(batch.column(0)):
+            words, counts = np.unique(hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+
+
+def word_counts(documents: DataFrame) -> DataFrame:
+    """(word, n): how often each word occurs in all texts."""
+    counts = documents.select("text").mapInArrow(_count_words, "word long, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(counts: DataFrame) -> Vocabulary:
+    """The most frequent words, as many as the length of the corpus gives reason for."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    size = int(np.ceil(_VOCABULARY_RATE * total ** (1 / 3)))
+    top = counts.orderBy(F.desc("n"), "word").limit(size).collect()
+    known = np.array([r.n for r in top], np.int64)
+    width = int(np.ceil((len(top) + 1) ** 0.5))
+    by_place = np.zeros(width * width, np.int64)
+    by_place[:len(top) + 1] = [total - known.sum(), *known]
+    words = np.array([r.word for r in top], np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return Vocabulary(words[order], order + 1, by_place)
+
+
+def initial_parameters(vocabulary: Vocabulary, seed: int = 11) -> list[np.ndarray]:
+    """A network that predicts every word by its frequency, whatever is around it."""
+    random, width = np.random.default_rng(seed), vocabulary.width
+    # Places without a word get next to no probability.
+    counts = np.maximum(vocabulary.counts, 1e-6).reshape(width, width)
+    parameters = [
+        random.normal(0, 0.3, (width * width + 1, N_DIMENSIONS)),
+        random.normal(0, 0.15, (len(OFFSETS) * N_DIMENSIONS, N_HIDDEN)), np.zeros(N_HIDDEN),
+        np.zeros((N_HIDDEN, width)), np.log(counts.sum(axis=1) / counts.sum()),
+        np.zeros((width, N_HIDDEN, width)), np.log(counts / counts.sum(axis=1, keepdims=True))]
+    return [p.astype(np.float32) for p in parameters]
+
+
+def _contexts(words: np.ndarray, bounds: np.ndarray, outside: int) -> np.ndarray:
+    """The words around each word; past the ends of its text, a place of its own."""
     at = np.arange(len(words))
     first = np.repeat(bounds[:-1], np.diff(bounds))
     last = np.repeat(bounds[1:], np.diff(bounds))
@@ -81,95 +117,169 @@ def _contexts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     for offset in OFFSETS:
         other = at + offset
         inside = (other >= first) & (other < last)
-        columns.append(np.where(inside, words[np.clip(other, 0, max(0, len(words) - 1))], N_CLASSES))
+        columns.append(np.where(inside, words[np.clip(other, 0, max(0, len(words) - 1))], outside))
     return np.stack(columns, axis=1)
 
 
-def _predict(parameters: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, hidden layer and class probabilities."""
-    embed, inner, inner_bias, outer, outer_bias = parameters
+def _softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All probabilities, and the logarithm of the chosen one of each row."""
+    scores -= scores.max(axis=1, keepdims=True)
+    logs = scores[np.arange(len(chosen)), chosen]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=1, keepdims=True)
+    scores /= total
+    return scores, logs - np.log(total[:, 0])
+
+
+def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that occurs, with the rows that it has."""
+    order = np.argsort(groups, kind="stable")
+    present, starts = np.unique(groups[order], return_index=True)
+    yield from zip(present.tolist(), np.split(order, starts[1:]))
+
+
+def log_probabilities(parameters: list[np.ndarray], contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The logarithm of each word's probability between the words around it."""
+    embed, inner, inner_bias, outer, outer_bias, members, member_bias = parameters
+    groups, places = np.divmod(words, len(outer_bias))
+    hidden = np.tanh(embed[contexts].reshape(len(contexts), -1) @ inner + inner_bias)
+    logs = _softmax(hidden @ outer + outer_bias, groups)[1].astype(np.float64)
+    for group, rows in _by_group(groups):
+        logs[rows] += _softmax(hidden[rows] @ members[group] + member_bias[group], places[rows])[1]
+    return logs
+
+
+def _descend(parameter: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+    """A step that gets smaller where steps were large before, so that rare words learn too."""
+    squares += gradient * gradient
+    parameter -= _LEARNING_RATE * gradient / np.sqrt(squares)
+
+
+def train_step(parameters: list[np.ndarray], squares: list[np.ndarray], contexts: np.ndarray,
+               words: np.ndarray) -> None:
+    """One step of gradient descent on the negative log-probability of the words."""
+    embed, inner, inner_bias, outer, outer_bias, members, member_bias = parameters
+    groups, places = np.divmod(words, len(outer_bias))
     inputs = embed[contexts].reshape(len(contexts), -1)
     hidden = np.tanh(inputs @ inner + inner_bias)
-    scores = hidden @ outer + outer_bias
-    np.exp(scores - scores.max(axis=1, keepdims=True), out=scores)
-    return inputs, hidden, scores / scores.sum(axis=1, keepdims=True)
-
-
-def train_step(parameters: list[np.ndarray], contexts: np.ndarray, words: np.ndarray, step: float) -> None:
-    """One step of gradient descent on the mean negative log-probability of the classes."""
-    embed, inner, inner_bias, outer, outer_bias = parameters
-    inputs, hidden, error = _predict(parameters, contexts)
-    error[np.arange(len(words)), words] -= 1
-    error *= step / len(words)
-    back = (error @ outer.T) * (1 - hidden * hidden)
+    error, _ = _softmax(hidden @ outer + outer_bias, groups)
+    error[np.arange(len(words)), groups] -= 1
+    back = error @ outer.T
+    _descend(outer, squares[3], hidden.T @ error)
+    _descend(outer_bias, squares[4], error.sum(axis=0))
+    for group, rows in _by_group(groups):
+        own = hidden[rows]
+        error, _ = _softmax(own @ members[group] + member_bias[group], places[rows])
+        error[np.arange(len(rows)), places[rows]] -= 1
+        back[rows] += error @ members[group].T
+        _descend(members[group], squares[5][group], own.T @ error)
+        _descend(member_bias[group], squares[6][group], error.sum(axis=0))
+    back *= 1 - hidden * hidden
     into = (back @ inner.T).reshape(-1, N_DIMENSIONS)
-    chosen = np.zeros((contexts.size, N_CLASSES + 1), np.float32)
-    chosen[np.arange(contexts.size), contexts.ravel()] = 1
-    outer -= hidden.T @ error
-    outer_bias -= error.sum(axis=0)
-    inner -= inputs.T @ back
-    inner_bias -= back.sum(axis=0)
-    embed -= chosen.T @ into
-
-
-def _train(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    parameters, seen = initial_parameters(), 0
+    _descend(inner, squares[1], inputs.T @ back)
+    _descend(inner_bias, squares[2], back.sum(axis=0))
+    around = contexts.ravel()
+    _descend(embed, squares[0], np.stack(
+        [np.bincount(around, into[:, d], len(embed)) for d in range(N_DIMENSIONS)], axis=1).astype(np.float32))
+
+
+def _train(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """The parameters that this task's texts lead to, times its words, in pieces."""
+    parameters, seen = initial_parameters(vocabulary), 0
+    squares = [np.ones_like(p) for p in parameters]
+    size = _BATCH_RATE * vocabulary.width
     for batch in batches:
         for _, hashes, bounds in word_hashes(batch.column(0)):
-            words = classes[(hashes % N_BUCKETS).astype(np.int64)]
-            contexts = _contexts(words, bounds)
-            for at in range(0, len(words), _BATCH):
-                train_step(parameters, contexts[at:at + _BATCH], words[at:at + _BATCH], 0.5)
+            words = vocabulary.places_of(hashes)
+            contexts = _contexts(words, bounds, len(vocabulary.counts))
+            for at in range(0, len(words), size):
+                train_step(parameters, squares, contexts[at:at + size], words[at:at + size])
             seen += len(words)
-    flat = np.concatenate([p.ravel() for p in parameters]).astype(np.float64)
+    if seen:
+        flat = np.concatenate([p.ravel() for p in parameters]).astype(np.float64) * seen
+        pieces = [flat[at:at + _PIECE] for at in range(0, len(flat), _PIECE)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(len(pieces)), pa.int64()), pa.array(pieces, pa.list_(pa.float64())),
+             pa.array([seen] * len(pieces), pa.int64())], ["piece", "part", "seen"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each piece over all tasks; only the sums are held."""
+    sums: dict[int, np.ndarray] = {}
+    seen: dict[int, int] = {}
+    for batch in batches:
+        for piece, part, n in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            sums[piece] = sums.get(piece, 0) + part.values.to_numpy()
+            seen[piece] = seen.get(piece, 0) + n
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))],
-        ["place", "value", "weight"])
-
-
-def fit(documents: DataFrame, classes: np.ndarray) -> list[np.ndarray]:
-    """The network trained on every text; without words, its start."""
-    trained = documents.select("text").mapInArrow(
-        partial(_train, classes=classes), "place long, value double, weight double")
-    flat = np.concatenate([p.ravel() for p in initial_parameters()])
-    for row in trained.groupBy("place").agg(F.sum("value").alias("value"), F.sum("weight").alias("weight")).collect():
-        if row.weight:
-            flat[row.place] = row.value / row.weight
-    return _unpack(flat)
-
-
-def _score(batches: Iterator[pa.RecordBatch], classes: np.ndarray, within: np.ndarray,
+        [pa.array(list(sums), pa.int64()), pa.array(list(sums.values()), pa.list_(pa.float64())),
+         pa.array(list(seen.values()), pa.int64())], ["piece", "part", "seen"])
+
+
+def fit(documents: DataFrame) -> LanguageModel:
+    """The model of all texts.  Without words, it gives every word the same probability."""
+    counts = cut_lineage(word_counts(documents))
+    vocabulary = frequent_words(counts)
+    schema = "piece long, part array<double>, seen long"
+    trained = documents.select("text").mapInArrow(partial(_train, vocabulary=vocabulary), schema)
+    rows = trained.repartition("piece").mapInArrow(_add_up, schema).collect()
+    parameters = initial_parameters(vocabulary)
+    if rows:
+        flat = np.concatenate([np.array(r.part) / r.seen for r in sorted(rows, key=lambda r: r.piece)])
+        ends = np.cumsum([p.size for p in parameters])[:-1]
+        parameters = [new.reshape(p.shape).astype(np.float32) for new, p in zip(np.split(flat, ends), parameters)]
+    return LanguageModel(counts, vocabulary, parameters)
+
+
+def _score(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary,
            parameters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, n_words, known, rare): the score as if rare words occurred once, and those words."""
+    once = np.log(max(1, vocabulary.counts[0]))
     for batch in batches:
         for row, hashes, bounds in word_hashes(batch.column(1)):
-            buckets = (hashes % N_BUCKETS).astype(np.int64)
-            words, logs = classes[buckets], within[buckets].astype(np.float64)
-            contexts = _contexts(words, bounds)
-            for at in range(0, len(words), _BATCH):
-                _, _, likely = _predict(parameters, contexts[at:at + _BATCH])
-                part = words[at:at + _BATCH]
-                logs[at:at + _BATCH] += np.log(likely[np.arange(len(part)), part] + 1e-30)
+            words = vocabulary.places_of(hashes)
+            contexts = _contexts(words, bounds, len(vocabulary.counts))
+            logs = np.zeros(len(words))
+            for at in range(0, len(words), _SCORED_AT_ONCE):
+                part = slice(at, at + _SCORED_AT_ONCE)
+                logs[part] = log_probabilities(parameters, contexts[part], words[part])
+            rare = np.flatnonzero(words == 0)
+            logs[rare] -= once
             total = np.concatenate(([0.0], np.cumsum(logs)))
             sizes = np.diff(bounds)
-            sums = total[bounds[1:]] - total[bounds[:-1]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array(sums),
-                 pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)],
-                ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
+                [batch.column(0).slice(row, len(sizes)), pa.array(sizes.astype(np.int64)),
+                 pa.array(total[bounds[1:]] - total[bounds[:-1]]),
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds).astype(np.int32)),
+                                          pa.array(hashes[rare].view(np.int64)))],
+                ["doc_id", "n_words", "known", "rare"])
 
 
-def text_likelihoods(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_words, log_likelihood, mean_log_likelihood) for every document.
+def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """(doc_id, n_words, log_likelihood, mean_log_likelihood) for every row.
 
-    The model comes from the documents themselves.  A text without words scores 0 and
-    has no mean.
+    A word that the corpus lacks counts like one that it has once.  A text without
+    words scores 0 and has no mean.  Ids may be null or repeated.
     """
-    classes, within = word_classes(word_counts(documents))
-    parameters = fit(documents, classes)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        partial(_score, classes=classes, within=within, parameters=parameters),
-        f"doc_id {kind}, n_words long, log_likelihood double, mean_log_likelihood double")
+    scored = documents.select("doc_id", "text").mapInArrow(
+        partial(_score, vocabulary=model.vocabulary, parameters=model.parameters),
+        f"doc_id {kind}, n_words long, known double, rare array<long>")
+    # Stored once, so that row numbers stay the same in both uses.
+    scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
+    # No rare word is common enough to make a hot key: those are in the vocabulary.
+    rare = scored.select("row", F.explode("rare").alias("word")).join(
+        model.counts.where("n > 1").hint("shuffle_hash"), "word")
+    rare = rare.groupBy("row").agg(F.sum(F.log("n")).alias("often"))
+    likelihood = F.col("known") + F.coalesce("often", F.lit(0.0))
+    return scored.join(rare, "row", "left").select(
+        "doc_id", "n_words", likelihood.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, likelihood / F.col("n_words")).alias("mean_log_likelihood"))
+
+
+def text_likelihoods(documents: DataFrame) -> DataFrame:
+    """Every document's score, as in ``score``, under the model of all of them."""
+    return score(documents, fit(documents))
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
