@@ -26,14 +26,14 @@ from cartwheel.llm.hashed_words import word_hashes
 from cartwheel.session import cut_lineage
 from cartwheel.sources.tables import table_path
 
-N_DIMENSIONS, N_HIDDEN = 8, 24
+N_DIMENSIONS, N_HIDDEN = 8, 16
 OFFSETS = (-2, -1, 1, 2)
 #: Words that the network knows for each unit of the cube root of the corpus's length.
 _VOCABULARY_RATE = 16
 _LEARNING_RATE = 0.1
-#: Words of a training batch for each group.
-_BATCH_RATE = 64
-_SCORED_AT_ONCE = 1 << 16
+#: Batches start small, so that short corpora train too, and grow to so many words for each group.
+_FIRST_BATCH, _BATCH_RATE = 256, 192
+_SCORED_AT_ONCE = 1 << 15
 _PIECE = 1 << 12
 
 
@@ -121,32 +121,48 @@ def _contexts(words: np.ndarray, bounds: np.ndarray, outside: int) -> np.ndarray
     return np.stack(columns, axis=1)
 
 
-def _softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All probabilities, and the logarithm of the chosen one of each row."""
-    scores -= scores.max(axis=1, keepdims=True)
-    logs = scores[np.arange(len(chosen)), chosen]
+def _exponentials(scores: np.ndarray) -> tuple[np.ndarray, float]:
+    """The exponentials' sum by row, and what was taken off all scores; ``scores`` becomes the exponentials."""
+    top = scores.max()
+    scores -= top
     np.exp(scores, out=scores)
-    total = scores.sum(axis=1, keepdims=True)
-    scores /= total
-    return scores, logs - np.log(total[:, 0])
+    return np.maximum(scores @ np.ones(scores.shape[1], np.float32), 1e-30), top
+
+
+def _chosen_logs(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the chosen outcome's probability in each row."""
+    logs = scores[np.arange(len(chosen)), chosen]
+    total, top = _exponentials(scores)
+    return logs - top - np.log(total)
 
 
-def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each group that occurs, with the rows that it has."""
-    order = np.argsort(groups, kind="stable")
-    present, starts = np.unique(groups[order], return_index=True)
-    yield from zip(present.tolist(), np.split(order, starts[1:]))
+def _errors(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """All probabilities less what happened."""
+    total, _ = _exponentials(scores)
+    scores /= total[:, None]
+    scores[np.arange(len(chosen)), chosen] -= 1
+    return scores
+
+
+def _runs(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each group that occurs in sorted ``groups``, with the rows that it has."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    for group, start, end in zip(groups[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(groups)]):
+        yield group, slice(start, end)
 
 
 def log_probabilities(parameters: list[np.ndarray], contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The logarithm of each word's probability between the words around it."""
     embed, inner, inner_bias, outer, outer_bias, members, member_bias = parameters
-    groups, places = np.divmod(words, len(outer_bias))
-    hidden = np.tanh(embed[contexts].reshape(len(contexts), -1) @ inner + inner_bias)
-    logs = _softmax(hidden @ outer + outer_bias, groups)[1].astype(np.float64)
-    for group, rows in _by_group(groups):
-        logs[rows] += _softmax(hidden[rows] @ members[group] + member_bias[group], places[rows])[1]
-    return logs
+    order = np.argsort(words)
+    groups, places = np.divmod(words[order], len(outer_bias))
+    hidden = np.tanh(embed[contexts[order]].reshape(len(contexts), -1) @ inner + inner_bias)
+    logs = _chosen_logs(hidden @ outer + outer_bias, groups)
+    for group, rows in _runs(groups):
+        logs[rows] += _chosen_logs(hidden[rows] @ members[group] + member_bias[group], places[rows])
+    result = np.empty(len(words))
+    result[order] = logs
+    return result
 
 
 def _descend(parameter: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
@@ -159,20 +175,19 @@ def train_step(parameters: list[np.ndarray], squares: list[np.ndarray], contexts
                words: np.ndarray) -> None:
     """One step of gradient descent on the negative log-probability of the words."""
     embed, inner, inner_bias, outer, outer_bias, members, member_bias = parameters
-    groups, places = np.divmod(words, len(outer_bias))
+    order = np.argsort(words)
+    contexts = contexts[order]
+    groups, places = np.divmod(words[order], len(outer_bias))
     inputs = embed[contexts].reshape(len(contexts), -1)
     hidden = np.tanh(inputs @ inner + inner_bias)
-    error, _ = _softmax(hidden @ outer + outer_bias, groups)
-    error[np.arange(len(words)), groups] -= 1
+    error = _errors(hidden @ outer + outer_bias, groups)
     back = error @ outer.T
     _descend(outer, squares[3], hidden.T @ error)
     _descend(outer_bias, squares[4], error.sum(axis=0))
-    for group, rows in _by_group(groups):
-        own = hidden[rows]
-        error, _ = _softmax(own @ members[group] + member_bias[group], places[rows])
-        error[np.arange(len(rows)), places[rows]] -= 1
+    for group, rows in _runs(groups):
+        error = _errors(hidden[rows] @ members[group] + member_bias[group], places[rows])
         back[rows] += error @ members[group].T
-        _descend(members[group], squares[5][group], own.T @ error)
+        _descend(members[group], squares[5][group], hidden[rows].T @ error)
         _descend(member_bias[group], squares[6][group], error.sum(axis=0))
     back *= 1 - hidden * hidden
     into = (back @ inner.T).reshape(-1, N_DIMENSIONS)
@@ -187,13 +202,15 @@ def _train(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterato
     """The parameters that this task's texts lead to, times its words, in pieces."""
     parameters, seen = initial_parameters(vocabulary), 0
     squares = [np.ones_like(p) for p in parameters]
-    size = _BATCH_RATE * vocabulary.width
     for batch in batches:
         for _, hashes, bounds in word_hashes(batch.column(0)):
             words = vocabulary.places_of(hashes)
             contexts = _contexts(words, bounds, len(vocabulary.counts))
-            for at in range(0, len(words), size):
+            at = 0
+            while at < len(words):
+                size = min(max(_FIRST_BATCH, (seen + at) // 16), _BATCH_RATE * vocabulary.width)
                 train_step(parameters, squares, contexts[at:at + size], words[at:at + size])
+                at += size
             seen += len(words)
     if seen:
         flat = np.concatenate([p.ravel() for p in parameters]).astype(np.float64) * seen
