@@ -1,11 +1,11 @@
-"""What visitors bought together, left in the cart, and are likely to buy next."""
+"""What visitors bought together, how they came to it, what they left in the cart, and who is likely to buy next."""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.timefmt import MS_PER_DAY
@@ -54,6 +54,40 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     return last.where("added_at IS NOT NULL AND (_bought_at IS NULL OR _bought_at < added_at)").drop("_bought_at")
 
 
+def order_journeys(events: DataFrame) -> DataFrame:
+    """(transactionid, visitorid, ordered_at, items, first_event_at, views, carted_items) for every order.
+
+    The journey is what the visitor did with the order's items until its last purchase.
+    Repeated views count once.  Orders never meet events one by one: views are counted up
+    within each day of a visitor and item, and days are added up, so a machine that views
+    one item all the time is spread over its days."""
+    pair = ["visitorid", "itemid"]
+    bought = events.where((F.col("event") == F.lit(TRANSACTION)) & F.col("transactionid").isNotNull())
+    orders = bought.groupBy("transactionid", "visitorid").agg(F.max("timestamp").alias("ordered_at"))
+    lines = cut_lineage(bought.select("transactionid", *pair).distinct().join(orders, ["transactionid", "visitorid"]))
+
+    touched = events.join(lines.select(*pair).distinct(), pair, "left_semi")
+    contacts = touched.groupBy(*pair).agg(
+        F.min("timestamp").alias("first_event_at"),
+        F.min(F.when(F.col("event") == F.lit(ADDTOCART), F.col("timestamp"))).alias("_carted_at"))
+
+    views = touched.where(F.col("event") == F.lit(VIEW)).select(*pair, "timestamp", "transactionid").distinct()
+    views = views.groupBy(*pair, "timestamp").agg(F.count(F.lit(1)).alias("_views"))
+    points = lines.withColumn("timestamp", F.col("ordered_at")).withColumn("_views", F.lit(0)).unionByName(
+        views, allowMissingColumns=True).withColumn("_day", F.floor(F.col("timestamp") / F.lit(MS_PER_DAY)))
+    days = points.groupBy(*pair, "_day").agg(F.sum("_views").alias("_in_day"))
+    earlier = Window.partitionBy(*pair).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*pair, "_day", F.coalesce(F.sum("_in_day").over(earlier), F.lit(0)).alias("_before"))
+    # The default frame takes in views at the very time of the order.
+    same_day = Window.partitionBy(*pair, "_day").orderBy("timestamp")
+    counted = points.withColumn("_until", F.sum("_views").over(same_day)).where("transactionid IS NOT NULL")
+
+    return counted.join(days, [*pair, "_day"]).join(contacts, pair).groupBy("transactionid", "visitorid").agg(
+        F.max("ordered_at").alias("ordered_at"), F.count(F.lit(1)).alias("items"),
+        F.min("first_event_at").alias("first_event_at"), F.sum(F.col("_before") + F.col("_until")).alias("views"),
+        F.count_if(F.col("_carted_at") <= F.col("ordered_at")).alias("carted_items"))
+
+
 def _traits(events: DataFrame, at_ms: int) -> DataFrame:
     """Traits of every visitor with an event before a time, from those events alone."""
     age = (F.lit(at_ms) - F.col("timestamp")) / F.lit(float(MS_PER_DAY))

@@ -135,6 +135,11 @@ def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.abandoned_carts(read_events(spark, tables_dir))
 
 
+def order_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with what it held and how the visitor came to it."""
+    return purchases.order_journeys(read_events(spark, tables_dir))
+
+
 def purchase_propensity(spark: SparkSession, tables_dir: str, learn_at_ms: int = LEARN_AT_MS,
                         score_at_ms: int = SCORE_AT_MS) -> DataFrame:
     """How likely each known visitor is to buy in the four weeks from the scoring time."""
@@ -270,3 +275,15 @@ SELECT visitorid, itemid, MAX(timestamp) FILTER (event = 'addtocart') AS added_a
 FROM visitor_events GROUP BY visitorid, itemid
 HAVING added_at IS NOT NULL AND COALESCE(MAX(timestamp) FILTER (event = 'transaction') < added_at, TRUE)
 """
+
+ORDER_JOURNEYS_SQL = """
+WITH b AS (SELECT * FROM visitor_events WHERE event = 'transaction' AND transactionid IS NOT NULL),
+o AS (SELECT transactionid, visitorid, MAX(timestamp) AS ordered_at FROM b GROUP BY ALL),
+l AS (SELECT DISTINCT transactionid, visitorid, itemid FROM b),
+e AS (SELECT DISTINCT timestamp, visitorid, event, itemid, transactionid AS t FROM visitor_events)
+SELECT transactionid, visitorid, ordered_at, COUNT(DISTINCT itemid) AS items, MIN(timestamp) AS first_event_at,
+       COUNT(*) FILTER (event = 'view') AS views,
+       COUNT(DISTINCT itemid) FILTER (event = 'addtocart') AS carted_items
+FROM o JOIN l USING (transactionid, visitorid) JOIN e USING (visitorid, itemid)
+WHERE timestamp <= ordered_at GROUP BY transactionid, visitorid, ordered_at
+"""

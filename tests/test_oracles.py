@@ -27,6 +27,7 @@ CASES = [
     (activity.visitor_retention, activity.VISITOR_RETENTION_SQL, False),
     (activity.also_bought, activity.ALSO_BOUGHT_SQL, False),
     (activity.abandoned_carts, activity.ABANDONED_CARTS_SQL, False),
+    (activity.order_journeys, activity.ORDER_JOURNEYS_SQL, False),
     (catalog.item_property_versions, catalog.ITEM_PROPERTY_VERSIONS_SQL, False),
     (catalog.out_of_stock_demand, catalog.OUT_OF_STOCK_DEMAND_SQL, False),
     (feed.event_history_store, feed.EVENT_HISTORY_STORE_SQL, False),

@@ -28,6 +28,17 @@ def test_carts_cleared_by_later_purchases_only(spark):
     assert sorted(map(tuple, got)) == [(1, 3, 7), (2, 1, 1)]
 
 
+def test_journeys_end_with_the_order(spark):
+    day = fx.D
+    rows = [(0, 1, "view", 1, None), (0, 1, "view", 1, None), (0, 1, "view", 1, 5), (day, 1, "addtocart", 1, None),
+            (2 * day, 1, "view", 1, None), (2 * day, 1, "transaction", 1, 7), (2 * day + 1, 1, "view", 1, None),
+            (2 * day - 1, 1, "transaction", 2, 7), (3 * day, 1, "addtocart", 2, None), (4 * day, 1, "transaction", 1, 8),
+            (-5, 2, "view", 1, None), (9, 2, "transaction", 1, 7), (9, 2, "transaction", 3, None), (1, 1, "View", 1, None)]
+    got = purchases.order_journeys(fx.events(spark, rows * 2)).collect()
+    assert sorted(map(tuple, got)) == [(7, 1, 2 * day, 2, 0, 3, 1), (7, 2, 9, 1, -5, 1, 0), (8, 1, 4 * day, 1, 0, 4, 1)]
+    assert purchases.order_journeys(fx.events(spark, rows[:4])).count() == 0
+
+
 def test_propensity_ignores_later_events_and_needs_buyers(spark):
     day = fx.D
     rows = [(fx.T + d * day, v, "view", 1, None) for v in range(60) for d in (0, 29)]
