@@ -8,9 +8,15 @@ and k for a prefix k - 1 longer.  Each document chooses its own length by estima
 cost: where the prefix holds common shingles, a longer one that asks for more shared
 shingles leaves fewer pairs to verify.
 
-Equal sets count as one.  Candidates that already belong together are never compared,
-so a large group of near copies costs a few comparisons for each copy, not one for
-each pair.
+Equal sets count as one.  Sets first meet the most typical one among those that share
+their shingles, and sets that already belong together are never compared, so a large
+group of near copies costs a few comparisons for each copy, not one for each pair.
+
+Documents may share passages without being alike.  Each set therefore has a parity
+sketch: one bit for each residue of its shingle hashes, telling whether an odd number of
+them fall there.  A shingle that only one of two sets has flips one bit, so sketches that
+differ in more bits than similar sets may differ in shingles rule a pair out before it
+becomes a row.
 """
 
 from __future__ import annotations
@@ -35,7 +41,8 @@ _MAX_SHARED = 8
 _VERIFY_COST = 20.0
 #: Documents that share a rare shingle by chance.
 _CHANCE = 2.0
-_LEADER_ROUNDS = 2
+#: 64-bit words of a parity sketch.
+_SKETCH_WORDS = 8
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -69,14 +76,21 @@ def _prefix(hashes: np.ndarray, counters: np.ndarray, usual: float, percent: int
     return best + 1, hashes[order[:shortest + best]]
 
 
+def _parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each residue of the hashes: whether an odd number of them fall there."""
+    bits = 64 * _SKETCH_WORDS
+    odd = np.bincount((mix(hashes) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int,
            counters: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(doc_id, n_shingles, set_id, shared, prefix); a set's prefix comes once in each task."""
+    """(doc_id, n_shingles, set_id, shared, prefix, sketch); a set's last three come once in each task."""
     seen: set[int] = set()
     usual = counters.mean() + 4 * np.sqrt(counters.mean())
     for batch in batches:
         for row, hashes, bounds in word_hashes(batch.column(1)):
-            sizes, ids, shared, prefixes = [], [], [], []
+            sizes, ids, shared, prefixes, sketches = [], [], [], [], []
             for own in shingle_hashes(hashes, bounds, words):
                 sizes.append(len(own))
                 set_id = _set_id(own) if len(own) else None
@@ -84,15 +98,18 @@ def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int,
                 if set_id is None or set_id in seen:
                     shared.append(None)
                     prefixes.append(None)
+                    sketches.append(None)
                     continue
                 seen.add(set_id)
                 k, prefix = _prefix(own, counters, usual, percent)
                 shared.append(k)
                 prefixes.append(prefix.astype(np.int64))
+                sketches.append(_parity_sketch(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(shared, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "shared", "prefix"])
+                 pa.array(shared, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "shared", "prefix", "sketch"])
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -137,6 +154,12 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _sketches_allow(percent: int) -> Column:
+    """Whether the sketches of a and b differ in no more bits than similar sets may in shingles."""
+    differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(_SKETCH_WORDS)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose shingle sets reach the threshold."""
     joined = pairs.join(sets.select(F.col("set_id").alias("src"), F.col("shingles").alias("a")), "src")
@@ -146,10 +169,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("both") >= percent * (F.col("sum") - F.col("both"))).select("src", "dst")
 
 
-def _with_group(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _with_group(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """Postings of the shingles that still hold sets of different groups."""
-    if groups is None:
-        return postings.withColumn("group", F.col("set_id"))
     groups = groups.withColumnsRenamed({"node": "set_id", "component": "group"})
     grouped = postings.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b"))
@@ -160,7 +181,7 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
     """Links (src, dst) between sets that join all sets which similarity connects."""
     prefixes = index.where("prefix IS NOT NULL")
     postings = prefixes.select("set_id", F.col("n_shingles").cast("int").alias("n_shingles"), "shared",
-                               F.explode("prefix").alias("shingle")).repartition("shingle")
+                               F.size("prefix").alias("length"), F.explode("prefix").alias("shingle")).repartition("shingle")
     # A shingle counts where two sets have it that are alike in size.
     common = postings.groupBy("shingle").agg(
         F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("n"), F.min("shared").alias("least"),
@@ -168,39 +189,35 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
     common = common.where((F.col("a") != F.col("b")) & ((F.col("n") > 2) | _similar_sizes("smallest", "largest", percent)))
     postings = cut_lineage(postings.join(common.select("shingle", "least"), "shingle").dropDuplicates(["shingle", "set_id"]))
     # A set counts if it shares as many shingles as the least demanding of those it meets asks for.
-    wanted = postings.groupBy("set_id").agg(F.count("*").alias("n"), F.min("least").alias("least"))
-    postings = cut_lineage(postings.drop("least").join(wanted.where("n >= least").select("set_id"), "set_id"))
+    # The fewer of its shingles are its own, the more typical it is.
+    wanted = postings.groupBy("set_id").agg(F.count("*").alias("n"), F.min("least").alias("least"),
+                                            (F.count("*") / F.first("length")).cast("float").alias("typical"))
+    postings = cut_lineage(postings.drop("least", "length").join(wanted.where("n >= least").select("set_id", "typical"), "set_id"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        # Each turn reads the texts of its own pairs; keeping all sets would take more disk than the texts.
+        # Each call reads the texts of its own pairs; keeping all sets would take more disk than the texts.
         pairs = cut_lineage(pairs)
         release_shuffles(documents.sparkSession)
         wanted = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
         return cut_lineage(_verified(pairs, _sets_of(wanted, documents, words), percent))
 
-    links, groups = None, None
-    for turn in range(_LEADER_ROUNDS):
-        # Shared shingles have a leader each, another one each turn; a set meets the one it shares most with.
-        now = _with_group(postings, groups)
-        leaders = now.groupBy("shingle").agg(F.min(F.struct(
-            F.xxhash64("set_id", F.lit(turn)).alias("rank"), F.col("set_id").alias("leader"),
-            F.col("group").alias("leader_group"), F.col("n_shingles").alias("leader_size"))).alias("first"))
-        pairs = now.join(leaders, "shingle").select("set_id", "group", "n_shingles", "first.*")
-        pairs = pairs.where((F.col("group") != F.col("leader_group"))
-                            & _similar_sizes("n_shingles", "leader_size", percent))
-        pairs = pairs.groupBy(F.col("set_id").alias("src"), F.col("leader").alias("dst")).agg(F.count("*").alias("n"))
-        pairs = pairs.groupBy("src").agg(F.max(F.struct("n", "dst")).alias("best")).select("src", "best.dst")
-        found = verified(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
+    # Each shared shingle has the most typical of its sets as leader; a set meets the leader it shares most with.
+    leaders = postings.groupBy("shingle").agg(F.min(F.struct(
+        (-F.col("typical")).alias("rank"), F.xxhash64("set_id").alias("chance"), F.col("set_id").alias("leader"),
+        F.col("n_shingles").alias("leader_size"))).alias("first"))
+    pairs = postings.join(leaders, "shingle").select("set_id", "n_shingles", "first.*")
+    pairs = pairs.where((F.col("set_id") != F.col("leader")) & _similar_sizes("n_shingles", "leader_size", percent))
+    pairs = pairs.groupBy(F.col("set_id").alias("src"), F.col("leader").alias("dst")).agg(F.count("*").alias("n"))
+    links = verified(pairs.groupBy("src").agg(F.max(F.struct("n", "dst")).alias("best")).select("src", "best.dst"))
 
     # What is left: sets of different groups that share as many shingles as either asks for.
-    left = _with_group(postings, groups)
-    a, b = (left.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "group", "n_shingles", "shared")])
+    sketches = prefixes.select("set_id", "sketch").dropDuplicates(["set_id"])
+    left = _with_group(postings, connected_components(links)).join(sketches, "set_id")
+    a, b = (left.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "group", "n_shingles", "shared", "sketch")])
             for side in "ab")
     pairs = a.join(b, "shingle").where(
         (F.col("set_id_a") < F.col("set_id_b")) & (F.col("group_a") != F.col("group_b"))
-        & _similar_sizes("n_shingles_a", "n_shingles_b", percent))
+        & _similar_sizes("n_shingles_a", "n_shingles_b", percent) & _sketches_allow(percent))
     pairs = pairs.groupBy(F.col("set_id_a").alias("src"), F.col("set_id_b").alias("dst")).agg(
         F.count("*").alias("n"), F.min(F.least("shared_a", "shared_b")).alias("needed"))
     return links.unionByName(verified(pairs.where("n >= needed").select("src", "dst")))
@@ -219,7 +236,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     index = cut_lineage(texts.mapInArrow(
         partial(_index, words=words, percent=percent, counters=counters),
-        "doc_id long, n_shingles long, set_id long, shared int, prefix array<long>"))
+        "doc_id long, n_shingles long, set_id long, shared int, prefix array<long>, sketch array<long>"))
     links = similar_set_links(index, texts, words, percent)
     groups = connected_components(links).withColumnsRenamed({"node": "set_id"})
     members = index.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")

@@ -1,5 +1,6 @@
 """Text operators against brute force, on small rows made up for these tests."""
 
+import itertools
 import os
 import random
 import textwrap
@@ -59,6 +60,22 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_shared_passages_make_few_pairs(spark, monkeypatch):
+    """Documents of shared passages that are not alike: none may be compared in full."""
+    passages = [" ".join(f"p{p}w{w}" for w in range(60)) for p in range(12)]
+    texts = [" ".join((*mix, f"own{i}")) for i, mix in enumerate(itertools.combinations(passages, 4))]
+    compared, verified = [], near_duplicates._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts), words=4, percent=85).collect()
+    assert all(row.component_id == row.doc_id for row in rows)
+    assert sum(compared) <= len(texts)
+
+
 def test_repeated_lines(spark, texts):
     rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
     # 1 copies 0, 2 has one word changed, 7 copies 6, 10 repeats a line of 9, and 11 has it with one word more.
