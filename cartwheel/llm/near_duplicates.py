@@ -41,6 +41,8 @@ _MAX_SHARED = 8
 _VERIFY_COST = 20.0
 #: Documents that share a rare shingle by chance.
 _CHANCE = 2.0
+#: Shingles are looked up in so many turns, each of which frees its shuffle before the next.
+_TURNS = 4
 #: 64-bit words of a parity sketch.
 _SKETCH_WORDS = 8
 
@@ -177,17 +179,26 @@ def _with_group(postings: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(mixed.where("a <> b").select("shingle"), "shingle")
 
 
-def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (src, dst) between sets that join all sets which similarity connects."""
-    prefixes = index.where("prefix IS NOT NULL")
+def _shared_postings(prefixes: DataFrame, turn: int, percent: int) -> DataFrame:
+    """A row for each set and prefix shingle of this turn that two sets have which are alike in size."""
     postings = prefixes.select("set_id", F.col("n_shingles").cast("int").alias("n_shingles"), "shared",
-                               F.size("prefix").alias("length"), F.explode("prefix").alias("shingle")).repartition("shingle")
-    # A shingle counts where two sets have it that are alike in size.
+                               F.size("prefix").alias("length"), F.explode("prefix").alias("shingle"))
+    postings = postings.where(F.pmod("shingle", F.lit(_TURNS)) == turn).repartition("shingle")
     common = postings.groupBy("shingle").agg(
         F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("n"), F.min("shared").alias("least"),
         F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
     common = common.where((F.col("a") != F.col("b")) & ((F.col("n") > 2) | _similar_sizes("smallest", "largest", percent)))
-    postings = cut_lineage(postings.join(common.select("shingle", "least"), "shingle").dropDuplicates(["shingle", "set_id"]))
+    return postings.join(common.select("shingle", "least"), "shingle").dropDuplicates(["shingle", "set_id"])
+
+
+def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (src, dst) between sets that join all sets which similarity connects."""
+    prefixes = index.where("prefix IS NOT NULL")
+    postings = None
+    for turn in range(_TURNS):
+        shared = cut_lineage(_shared_postings(prefixes, turn, percent))
+        release_shuffles(documents.sparkSession)
+        postings = shared if postings is None else postings.unionByName(shared)
     # A set counts if it shares as many shingles as the least demanding of those it meets asks for.
     # The fewer of its shingles are its own, the more typical it is.
     wanted = postings.groupBy("set_id").agg(F.count("*").alias("n"), F.min("least").alias("least"),
@@ -208,11 +219,14 @@ def similar_set_links(index: DataFrame, documents: DataFrame, words: int, percen
     pairs = postings.join(leaders, "shingle").select("set_id", "n_shingles", "first.*")
     pairs = pairs.where((F.col("set_id") != F.col("leader")) & _similar_sizes("n_shingles", "leader_size", percent))
     pairs = pairs.groupBy(F.col("set_id").alias("src"), F.col("leader").alias("dst")).agg(F.count("*").alias("n"))
-    links = verified(pairs.groupBy("src").agg(F.max(F.struct("n", "dst")).alias("best")).select("src", "best.dst"))
+    pairs = pairs.groupBy("src").agg(F.max(F.struct("n", "dst")).alias("best")).select("src", "best.dst")
+    sketches = prefixes.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+    for side, end in (("a", "src"), ("b", "dst")):
+        pairs = pairs.join(sketches.toDF(end, f"n_shingles_{side}", f"sketch_{side}"), end)
+    links = verified(pairs.where(_sketches_allow(percent)).select("src", "dst"))
 
     # What is left: sets of different groups that share as many shingles as either asks for.
-    sketches = prefixes.select("set_id", "sketch").dropDuplicates(["set_id"])
-    left = _with_group(postings, connected_components(links)).join(sketches, "set_id")
+    left = _with_group(postings, connected_components(links)).join(sketches.drop("n_shingles"), "set_id")
     a, b = (left.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "group", "n_shingles", "shared", "sketch")])
             for side in "ab")
     pairs = a.join(b, "shingle").where(
