@@ -7,6 +7,7 @@ since 1970-01-01 UTC, so no session time zone is involved.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 MS_PER_SECOND = 1_000
 # Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.

@@ -68,6 +68,16 @@ def visitor_funnel_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
     return feed_jobs.read_latest_per_key(spark, f"{out}/visitors", "visitorid")
 
 
+def hourly_top_items_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                            n: int = 10) -> DataFrame:
+    """The n items that drew the most visitors in each hour, for a trending list."""
+    out = _run_dir(spark, "hourly_top_items_stream", tables_dir, run_dir)
+    query = feed_jobs.run_hourly_item_visitors(stream_event_feed(spark, tables_dir), f"{out}/items",
+                                               f"{out}/checkpoint")
+    query.awaitTermination()
+    return feed_jobs.read_hourly_top_items(spark, f"{out}/items", n)
+
+
 def event_history_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the clickstream by day, merge the feed's valid events into it, and return the store.
 
@@ -147,6 +157,15 @@ SELECT visitorid, COUNT(*) AS total,
 FROM ({EVENT_STREAM_LANDING_SQL}) GROUP BY visitorid
 """
 
+HOURLY_TOP_ITEMS_STREAM_SQL = f"""
+WITH c AS (SELECT timestamp // 3600000 - CASE WHEN timestamp % 3600000 < 0 THEN 1 ELSE 0 END AS hour,
+                  itemid, COUNT(DISTINCT visitorid) AS visitors
+           FROM ({EVENT_STREAM_LANDING_SQL}) GROUP BY ALL)
+SELECT hour, CAST(ROW_NUMBER() OVER (PARTITION BY hour ORDER BY visitors DESC, itemid) AS INTEGER) AS position,
+       itemid, visitors
+FROM c QUALIFY position <= 10
+"""
+
 EVENT_HISTORY_STORE_SQL = f"""
 SELECT timestamp, visitorid, event, itemid, transactionid FROM visitor_events
 UNION ({EVENT_FEED_PARSE_SQL})

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job relies on: UTC wall-clock rendering, adaptive execution
 # (runtime broadcast conversion, partition coalescing and skew-join splitting),
 # removal of checkpoint files once nothing refers to them (a cross-validated
-# search checkpoints every fold's scored pairs), and Arrow transfer.
+# search checkpoints every fold's scored pairs), Arrow transfer, and streaming state on
+# disk instead of in executor memory, since the feed jobs keep every position seen.
 RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

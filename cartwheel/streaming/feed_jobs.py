@@ -1,10 +1,10 @@
 """Landing and running counts over the raw event feed.
 
-All three jobs deduplicate feed positions in the stream: a replayed record
+Landing, action counts and visitor funnel deduplicate feed positions: a replayed record
 (same partition and offset) is dropped, however late the replay, while the same
 record sent again at another offset counts again.  No watermark limits this, since it
 would also drop new records that arrive late.  The state holds every position seen;
-for long-lived streams choose the RocksDB state store, which keeps it on disk.
+the library's session keeps it on disk, in the RocksDB state store.
 
 Sinks are written with ``foreachBatch`` into one folder per micro-batch id.
 A batch replayed after a failure rewrites its own folder, and the stream's
@@ -14,13 +14,13 @@ nor repeats a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from cartwheel import schemas
-from cartwheel.functions.timefmt import utc_date
+from cartwheel.functions.timefmt import MS_PER_HOUR, utc_date
 from cartwheel.operators import feed as feed_ops
 from cartwheel.operators.activity import type_counts
 
@@ -99,6 +99,32 @@ def run_visitor_funnel(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                   available_now, processing_time)
 
 
+def run_hourly_item_visitors(stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                             available_now: bool = True,
+                             processing_time: str | None = None) -> StreamingQuery:
+    """Running distinct visitors per hour and item; each micro-batch writes only the items it changed.
+
+    A visitor counts once per hour and item, so replays and records sent again change
+    nothing.  Late records count in the hour of their own timestamp.  Hours are numbered
+    from 1970-01-01 00:00 UTC, earlier ones below 0."""
+    hour = F.expr(f"timestamp div {MS_PER_HOUR} - CAST(timestamp % {MS_PER_HOUR} < 0 AS INT)")
+    seen = feed_ops.valid_events(feed_ops.parse_records(stream)).select(hour.alias("hour"), "itemid", "visitorid")
+    counts = seen.dropDuplicates(["hour", "itemid", "visitorid"]).groupBy("hour", "itemid").agg(
+        F.count(F.lit(1)).alias("visitors"))
+    return _start(counts, _write_updates(out_dir), checkpoint_dir, "update",
+                  available_now, processing_time)
+
+
+def read_hourly_top_items(spark: SparkSession, out_dir: str, n: int = 10) -> DataFrame:
+    """(hour, position, itemid, visitors): the n items with the most visitors in each hour, ties by item."""
+    # Counts only grow, so the largest one written is the latest.
+    latest = spark.read.parquet(out_dir).groupBy("hour", "itemid").agg(F.max("visitors").alias("visitors"))
+    # Spark keeps each task's first n rows of an hour before it gathers the hour.
+    best = Window.partitionBy("hour").orderBy(F.desc("visitors"), "itemid")
+    return latest.withColumn("position", F.row_number().over(best)).where(F.col("position") <= n).select(
+        "hour", "position", "itemid", "visitors")
+
+
 def read_landed_events(spark: SparkSession, events_dir: str, with_date: bool = False) -> DataFrame:
     """The landed events; ``with_date`` keeps the ``event_date`` partition column
     for pruned reads."""

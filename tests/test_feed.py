@@ -169,3 +169,19 @@ def test_feed_without_valid_records_lands_nothing(spark, scratch):
     feed_jobs.land_event_feed(stream_event_feed(spark, source), f"{out}/events", f"{out}/quarantine",
                               f"{out}/checkpoint").awaitTermination()
     assert feed_jobs.read_landed_events(spark, f"{out}/events").count() == 0
+
+
+def test_hourly_top_items_count_late_and_repeated_records_once(spark, scratch):
+    source = os.path.join(scratch, "feed")
+    os.makedirs(source)
+    hour = 3_600_000
+    seen = [(0, 1, 5), (1, 2, 5), (2, 1, 6), (3, 1, 4), (hour, 1, 6), (-1, 1, 7), (4, 2, 5), (-2**63, 3, 8), (5, 3, 5), (6, 2, 6)]
+    records = [(0, i, f"{t},{visitor},view,{item},") for i, (t, visitor, item) in enumerate(seen)]
+    records.append((1, 0, records[0][2]))  # sent again at another offset
+    _write_chunks(spark, feed(spark, records, repeat=(0, 3)), source, 3)
+    out = os.path.join(scratch, "out")
+    for _ in range(2):
+        feed_jobs.run_hourly_item_visitors(stream_event_feed(spark, source, max_files_per_trigger=1),
+                                           f"{out}/items", f"{out}/checkpoint").awaitTermination()
+    got = feed_jobs.read_hourly_top_items(spark, f"{out}/items", n=2).collect()
+    assert sorted(map(tuple, got)) == [(-2**63 // hour, 1, 8, 1), (-1, 1, 7, 1), (0, 1, 5, 3), (0, 2, 6, 2), (1, 1, 6, 1)]

@@ -63,6 +63,7 @@ CASES = [
     (feed.event_stream_landing, feed.EVENT_STREAM_LANDING_SQL, False),
     (feed.action_counts_stream, feed.ACTION_COUNTS_STREAM_SQL, False),
     (feed.visitor_funnel_stream, feed.VISITOR_FUNNEL_STREAM_SQL, False),
+    (feed.hourly_top_items_stream, feed.HOURLY_TOP_ITEMS_STREAM_SQL, False),
     (profile.clickstream_profile_report, profile.CLICKSTREAM_PROFILE_REPORT_SQL, False),
 ]
 
