@@ -115,12 +115,10 @@ def property_recency_weights(events: DataFrame, props: DataFrame,
     history = props.where(~F.col("property").isin(*excluded)).select("itemid", "property", "timestamp")
     latest = asof.latest_at_or_before(events, history, keys=["itemid"], probe_time="timestamp",
                                       candidate_time="timestamp", groups=["property"],
-                                      inclusive=False, bucket_ms=bucket_ms)
-    visits = events.select("timestamp", "itemid", "visitorid").distinct()
-    return (visits.join(latest, ["itemid", "timestamp"])
-            .select("timestamp", "itemid", "visitorid", "property",
-                    (F.lit(float(unit_ms)) / (F.col("timestamp") - F.col("latest")).cast("double"))
-                    .alias("weight")))
+                                      inclusive=False, bucket_ms=bucket_ms, columns=["visitorid"])
+    return latest.select("timestamp", "itemid", "visitorid", "property",
+                         (F.lit(float(unit_ms)) / (F.col("timestamp") - F.col("latest")).cast("double"))
+                         .alias("weight"))
 
 
 def activity_by_root_category(events_with_roots: DataFrame) -> DataFrame:

@@ -92,3 +92,10 @@ def test_recency_weights_match_theta_join(spark, sf0001, bucket_ms):
              .agg(F.max(86400000.0 / (F.col("e.timestamp") - F.col("p.timestamp"))).alias("weight")))
     assert got.count() == brute.count()
     assert got.exceptAll(brute.select(got.columns)).count() == 0
+
+
+def test_recency_weights_stream_out_of_the_join(spark):
+    weights = ops.property_recency_weights(fx.events(spark), fx.properties(spark))
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Join")]
+    assert "Exchange" not in above and "Aggregate" not in above
