@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import tempfile
 import threading
 import uuid
@@ -29,6 +30,12 @@ RECOMMENDED_CONF = {
 }
 
 
+# Bytes of stored tables for each partition that a shuffle starts from, and of shuffled rows for
+# each task.  Rows take many times as much when a task sorts or groups them.
+TABLE_BYTES_PER_PARTITION = 4 << 20
+SHUFFLE_BYTES_PER_TASK = 16 << 20
+
+
 def build_session(master: str | None = None, app_name: str = "cartwheel",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings applied."""
@@ -96,6 +103,25 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def spread_shuffles(table: DataFrame) -> DataFrame:
+    """Let the session's shuffles start from enough partitions for ``table``, and return it.
+
+    With a fixed number of partitions, what one task sorts or groups grows with the table.
+    Adaptive execution merges partitions that turn out small, so a number set for a
+    large table does no harm to smaller ones, and it is never lowered.  A task size that the
+    session sets itself is kept."""
+    conf = table.sparkSession.conf
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    partitions = math.ceil(size / TABLE_BYTES_PER_PARTITION)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if partitions > int(conf.get(initial, None) or conf.get("spark.sql.shuffle.partitions")):
+        conf.set(initial, partitions)
+        task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+        if conf.get(task_size, None) is None:
+            conf.set(task_size, SHUFFLE_BYTES_PER_TASK)
+    return table
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession, every_s: float = 2.0) -> Iterator[None]:
     """Let go of finished steps' shuffle files again and again while the block runs.

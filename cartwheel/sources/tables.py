@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel import schemas
+from cartwheel.session import spread_shuffles
 
 PROPERTY_PARTS = ("item_properties_part1", "item_properties_part2")
 
@@ -26,7 +27,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform(spark.read.parquet(table_path(tables_dir, "visitor_events")), schemas.EVENTS)
+    return conform(spread_shuffles(spark.read.parquet(table_path(tables_dir, "visitor_events"))), schemas.EVENTS)
 
 
 def read_item_properties(spark: SparkSession, tables_dir: str,
@@ -34,7 +35,7 @@ def read_item_properties(spark: SparkSession, tables_dir: str,
     """Both property files as one table; a single scan of several paths keeps
     every row, repeats within or across files included."""
     paths = [table_path(tables_dir, p) for p in parts]
-    return conform(spark.read.parquet(*paths), schemas.ITEM_PROPERTIES)
+    return conform(spread_shuffles(spark.read.parquet(*paths)), schemas.ITEM_PROPERTIES)
 
 
 def read_category_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def read_category_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform(spark.read.parquet(table_path(tables_dir, "event_feed")), schemas.EVENT_FEED)
+    return conform(spread_shuffles(spark.read.parquet(table_path(tables_dir, "event_feed"))), schemas.EVENT_FEED)
 
 
 def stream_event_feed(spark: SparkSession, source_dir: str, pattern: str = "event_feed*.parquet",

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from cartwheel import schemas
-from cartwheel.sources import avro_io, csv_io, views
+from cartwheel import schemas, session
+from cartwheel.sources import avro_io, csv_io, tables, views
 from tests import fixtures as fx
 
 
@@ -43,3 +43,17 @@ def test_avro_reports_missing_module(spark, scratch):
         pytest.skip("spark-avro is not on the classpath")
     back = avro_io.read_avro(spark, os.path.join(scratch, "avro"), schemas.EVENTS)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(fx.EVENT_ROWS, key=str)
+
+
+def test_shuffles_start_from_more_partitions_for_larger_tables(spark, sf0001, monkeypatch):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    own = spark.newSession()
+    tables.read_events(own, sf0001)
+    assert own.conf.get(initial, None) is None
+    monkeypatch.setattr(session, "TABLE_BYTES_PER_PARTITION", 1_000)
+    tables.read_events(own, sf0001)
+    many = int(own.conf.get(initial))
+    assert many > int(own.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(session, "TABLE_BYTES_PER_PARTITION", 1_000_000)
+    tables.read_events(own, sf0001)
+    assert int(own.conf.get(initial)) == many
