@@ -62,14 +62,16 @@ def merge_events(spark: SparkSession, events: DataFrame, path: str, merge_id: st
     first = stored.select("buckets").first()
     buckets = first.buckets if first else 1
     delta = cut_lineage(_pair_sums(events).withColumn("bucket", _bucket(buckets)))
-    merged_before = stored.groupBy("bucket").agg(F.any_value("merges").alias("merges"))
+    # One row per bucket.  An aggregate of arrays would sort the whole table for it.
+    merged_before = stored.select("bucket", "merges").distinct()
     touched = delta.select("bucket").distinct().join(merged_before, "bucket", "left")
     touched = cut_lineage(touched.where(~F.coalesce(F.array_contains("merges", merge_id), F.lit(False))))
     # A bucket that was empty until now holds this merge alone.
     merges = F.concat(F.coalesce("merges", F.array().cast("array<string>")), F.array(F.lit(merge_id)))
-    pairs = stored.select(*delta.columns).unionByName(delta).join(touched.select("bucket"), "bucket", "left_semi")
+    # One small row per bucket is broadcast, so that no task gets whole buckets.
+    pairs = stored.select(*delta.columns).unionByName(delta).join(F.broadcast(touched.select("bucket")), "bucket", "left_semi")
     sums = pairs.groupBy("bucket", "visitorid", "itemid").agg(F.sum("rating_exact").cast(STORED_TYPE).alias("rating_exact"))
-    merged = sums.join(touched.select("bucket", merges.alias("merges")), "bucket").withColumn("buckets", F.lit(buckets))
+    merged = sums.join(F.broadcast(touched.select("bucket", merges.alias("merges"))), "bucket").withColumn("buckets", F.lit(buckets))
     # The merged buckets are materialised first: a job may not overwrite the
     # files it is still reading.
     merged = cut_lineage(merged.select("visitorid", "itemid", "rating_exact", "buckets", "merges", "bucket"))

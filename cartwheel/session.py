@@ -31,9 +31,11 @@ RECOMMENDED_CONF = {
 
 
 # Bytes of stored tables for each partition that a shuffle starts from, and of shuffled rows for
-# each task.  Rows take many times as much when a task sorts or groups them.
+# each task, and of table files that one task reads.  Rows take many times as much when a task
+# sorts or groups them.
 TABLE_BYTES_PER_PARTITION = 4 << 20
 SHUFFLE_BYTES_PER_TASK = 16 << 20
+FILE_BYTES_PER_TASK = 32 << 20
 
 
 def build_session(master: str | None = None, app_name: str = "cartwheel",
@@ -116,9 +118,10 @@ def spread_shuffles(table: DataFrame) -> DataFrame:
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     if partitions > int(conf.get(initial, None) or conf.get("spark.sql.shuffle.partitions")):
         conf.set(initial, partitions)
-        task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-        if conf.get(task_size, None) is None:
-            conf.set(task_size, SHUFFLE_BYTES_PER_TASK)
+        for task_size, most in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_BYTES_PER_TASK),
+                                ("spark.sql.files.maxPartitionBytes", FILE_BYTES_PER_TASK)):
+            if conf.get(task_size, None) is None:
+                conf.set(task_size, most)
     return table
 
 

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cartwheel.operators import rating_store, ratings
+from cartwheel.session import cut_lineage
 from tests import fixtures as fx
 
 
@@ -40,3 +41,23 @@ def test_repeated_merge_changes_nothing(spark, scratch):
     rating_store.merge_events(spark, events.where("visitorid = 2"), path, "more")
     again = {(r.visitorid, r.itemid): r.rating for r in rating_store.read_rating_table(spark, path).collect()}
     assert again == once | {(2, 20): 2.0}
+
+
+def test_merge_sends_no_whole_bucket_to_one_task(spark, scratch, monkeypatch):
+    plans = []
+
+    def noting(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    events, path = fx.events(spark), os.path.join(scratch, "ratings")
+    rating_store.create_rating_table(events, path, buckets=3)
+    monkeypatch.setattr(rating_store, "cut_lineage", noting)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        rating_store.merge_events(spark, events, path, "again")
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
