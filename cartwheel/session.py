@@ -110,17 +110,20 @@ def spread_shuffles(table: DataFrame) -> DataFrame:
 
     With a fixed number of partitions, what one task sorts or groups grows with the table.
     Adaptive execution merges partitions that turn out small, so a number set for a
-    large table does no harm to smaller ones, and it is never lowered.  A task size that the
-    session sets itself is kept."""
+    large table does no harm to smaller ones, and it is never lowered.  How much it merges for one
+    task is bounded too, whatever the session allows; smaller task sizes are kept."""
     conf = table.sparkSession.conf
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     partitions = math.ceil(size / TABLE_BYTES_PER_PARTITION)
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     if partitions > int(conf.get(initial, None) or conf.get("spark.sql.shuffle.partitions")):
         conf.set(initial, partitions)
+    if partitions > 1:
+        to_bytes = table.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
         for task_size, most in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_BYTES_PER_TASK),
                                 ("spark.sql.files.maxPartitionBytes", FILE_BYTES_PER_TASK)):
-            if conf.get(task_size, None) is None:
+            held = conf.get(task_size, None)
+            if held is None or to_bytes(held) > most:
                 conf.set(task_size, most)
     return table
 

@@ -57,3 +57,15 @@ def test_shuffles_start_from_more_partitions_for_larger_tables(spark, sf0001, mo
     monkeypatch.setattr(session, "TABLE_BYTES_PER_PARTITION", 1_000_000)
     tables.read_events(own, sf0001)
     assert int(own.conf.get(initial)) == many
+
+
+def test_large_tables_bound_what_one_task_holds(spark, sf0001, monkeypatch):
+    shuffled, read = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "1000000")
+    own.conf.set(shuffled, "64m")
+    own.conf.set(read, "1m")
+    monkeypatch.setattr(session, "TABLE_BYTES_PER_PARTITION", 1_000)
+    tables.read_events(own, sf0001)
+    assert int(own.conf.get(shuffled)) == session.SHUFFLE_BYTES_PER_TASK
+    assert own.conf.get(read) == "1m"
