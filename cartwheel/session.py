@@ -34,7 +34,7 @@ RECOMMENDED_CONF = {
 # each task, and of table files that one task reads.  Rows take many times as much when a task
 # sorts or groups them.
 TABLE_BYTES_PER_PARTITION = 4 << 20
-SHUFFLE_BYTES_PER_TASK = 16 << 20
+SHUFFLE_BYTES_PER_TASK = 8 << 20
 FILE_BYTES_PER_TASK = 32 << 20
 
 
