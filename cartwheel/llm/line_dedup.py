@@ -59,7 +59,9 @@ def _candidate_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = shared.where("a <> b").select("half")
     candidates = halves.join(shared, "half").select("line_id").distinct()
     places = distinct.join(candidates, "line_id").select("line_id", "at.doc_id", "at.pos")
-    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("pos", "line_id")).alias("places"))
+    by_document = cut_lineage(places.groupBy("doc_id").agg(F.collect_list(F.struct("pos", "line_id")).alias("places")))
+    # The shuffled hashes are done with before whole texts take their place on disk.
+    release_shuffles(documents.sparkSession)
     texts = documents.select("doc_id", "text").join(by_document, "doc_id")
     lines = texts.select("doc_id", "places", _once(F.split("text", "\n")).alias("lines"))
     lines = lines.select("doc_id", "lines", F.explode("places").alias("place"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cartwheel.llm import (html_text, language_model, licenses, line_dedup, near_duplicates, piece_transducer, quality,
                            source_mixing, toxicity)
+from cartwheel.session import cut_lineage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, words string"
 
@@ -100,6 +101,20 @@ def word_edit(a, b):
     return any(b[:k] + b[k + 1:] == a for k in range(len(b)))
 
 
+def test_texts_are_fetched_once_the_hashes_are_settled(spark, texts, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(line_dedup, "cut_lineage", noted)
+    line_dedup.repeated_lines(documents(spark, texts)).collect()
+    fetching = [plan for plan in plans if "places" in plan and "text" in plan]
+    # Otherwise shuffled hashes and shuffled texts take disk at the same time.
+    assert fetching and not any("half" in plan for plan in fetching)
+
+
 def test_lines_go_only_next_to_one_that_stays(spark):
     pick = random.Random(8)
     lines = [made_up_text(i, 7).split() for i in range(3)]
