@@ -111,13 +111,19 @@ def spread_shuffles(table: DataFrame) -> DataFrame:
     With a fixed number of partitions, what one task sorts or groups grows with the table.
     Adaptive execution merges partitions that turn out small, so a number set for a
     large table does no harm to smaller ones, and it is never lowered.  How much it merges for one
-    task is bounded too, whatever the session allows; smaller task sizes are kept."""
+    task is bounded too, whatever the session allows; smaller task sizes are kept.  Sessions that
+    don't merge partitions know only one number of them, so that one is raised."""
     conf = table.sparkSession.conf
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     partitions = math.ceil(size / TABLE_BYTES_PER_PARTITION)
-    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    if partitions > int(conf.get(initial, None) or conf.get("spark.sql.shuffle.partitions")):
-        conf.set(initial, partitions)
+    number = "spark.sql.shuffle.partitions"
+    held = conf.get(number)
+    if all(conf.get(f"spark.sql.adaptive.{switch}").lower() == "true"
+           for switch in ("enabled", "coalescePartitions.enabled")):
+        number = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+        held = conf.get(number, None) or held
+    if partitions > int(held):
+        conf.set(number, partitions)
     if partitions > 1:
         to_bytes = table.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
         for task_size, most in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_BYTES_PER_TASK),

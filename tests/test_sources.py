@@ -69,3 +69,12 @@ def test_large_tables_bound_what_one_task_holds(spark, sf0001, monkeypatch):
     tables.read_events(own, sf0001)
     assert int(own.conf.get(shuffled)) == session.SHUFFLE_BYTES_PER_TASK
     assert own.conf.get(read) == "1m"
+
+
+def test_sessions_that_merge_no_partitions_start_from_enough(spark, sf0001, monkeypatch):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    own.conf.set("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(session, "TABLE_BYTES_PER_PARTITION", 1_000)
+    events = tables.read_events(own, sf0001)
+    assert events.groupBy("visitorid", "itemid").count().rdd.getNumPartitions() > 2
